@@ -7,6 +7,7 @@ variable; tests that need it are skipped when it is not set.
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 import tempfile
@@ -70,6 +71,8 @@ def norm(v):
     """Value in a form comparable across Spark and DuckDB results."""
     if v is None:
         return None
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
