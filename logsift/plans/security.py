@@ -323,3 +323,12 @@ ALERTS_BY_SEVERITY_SQL = f"""
 WITH a AS ({ALERTS_RANKED_SQL}), l(severity) AS (VALUES ('critical'), ('high'), ('medium'), ('low'))
 SELECT l.severity, count(a.severity) AS alert_count FROM l LEFT JOIN a USING (severity) GROUP BY l.severity
 """
+
+
+def startup_abuse_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Start job: load every shipped line (rejects quarantined, parsed table written),
+    then count the abuse patterns of the four detectors over all parsed rows."""
+    from logsift.plans.loading import load_access_logs
+
+    parsed = load_access_logs(spark, data_dir, out_dir=out_dir)
+    return abuse.pattern_counts(parsed)
