@@ -32,12 +32,13 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.column_stats(request_profile(spark, data_dir))
+    """Rows, rows without a value and exact distinct values of every column."""
+    return profile.column_stats_quick(read_requests(spark, data_dir), REQUEST_COLUMNS, approx=False)
 
 
 def column_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column statistics with sketch-based distinct counts; other counts exact."""
-    return profile.column_stats(request_profile(spark, data_dir, approx=True))
+    return profile.column_stats_quick(read_requests(spark, data_dir), REQUEST_COLUMNS, approx=True)
 
 
 def column_samples(spark: SparkSession, data_dir: str) -> DataFrame:
