@@ -16,13 +16,13 @@ from logsift.plans.loading import load_access_logs
 from logsift.plans.traffic import requests_in
 from logsift.schema import REQUESTS
 from logsift.session import job_dir
-from logsift.sources.tables import read_requests
+from logsift.sources.tables import read_requests, spread
 
 REQUEST_COLUMNS = [f.name for f in REQUESTS.fields]
 
 
 def request_profile(spark: SparkSession, data_dir: str, approx: bool = False) -> DataFrame:
-    return profile.column_profile(read_requests(spark, data_dir), REQUEST_COLUMNS, approx=approx)
+    return profile.column_profile(spread(read_requests(spark, data_dir)), REQUEST_COLUMNS, approx=approx)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +33,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, rows without a value and exact distinct values of every column."""
-    return profile.column_stats_quick(read_requests(spark, data_dir), REQUEST_COLUMNS, approx=False)
+    return profile.column_stats_quick(spread(read_requests(spark, data_dir)), REQUEST_COLUMNS, approx=False)
 
 
 def column_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column statistics with sketch-based distinct counts; other counts exact."""
-    return profile.column_stats_quick(read_requests(spark, data_dir), REQUEST_COLUMNS, approx=True)
+    return profile.column_stats_quick(spread(read_requests(spark, data_dir)), REQUEST_COLUMNS, approx=True)
 
 
 def column_samples(spark: SparkSession, data_dir: str) -> DataFrame:
