@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsift.functions.columns import contains_any, fixed, shorten, thousands, utc_date, utc_hour
-from logsift.operators.common import ranked, share, top_k, with_count_of
+from logsift.operators.common import ranked, share, top_k
 from logsift.schema import ALERT_COLUMNS
 
 # Words that mark a user agent as automated or hostile (lower-case substrings).
@@ -85,24 +85,105 @@ def _alerts(df: DataFrame, by: Sequence[str], **cols: Column) -> DataFrame:
     return df.select(*out)
 
 
-def ip_alerts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+# Facets of a request the detectors group by: (id, key kind). String keys go in `skey`,
+# numeric ones in `nkey`; `aux` is the value whose distinct count the detector needs.
+FACET_IP, FACET_STATUS, FACET_AGENT, FACET_PATH, FACET_HOUR, FACET_SIZE = range(1, 7)
+
+
+def facet_counts(df: DataFrame, by: Sequence[str] = (), facets: Sequence[int] | None = None) -> DataFrame:
+    """Counts of all six detectors from one pass over the rows.
+
+    Each row becomes up to six facet rows (its address, status, agent, path, hour of day
+    and size, each only when the detector looks at it); one aggregate keyed by
+    (by, facet, key) counts rows, errors, not-found rows and distinct `aux` values, and the
+    hour facet also carries the non-null counts of agent, path and size, whose sums are
+    the detectors' denominators. So the input is scanned once for the whole alert list,
+    and a distinct count per key first aggregates by (key, aux), which spreads a hot key.
+    """
+    host, ua, path = F.col("remote_host"), F.col("user_agent"), F.col("path")
+    size, status = F.col("response_size"), F.col("status_code")
+    null_s, null_l = F.lit(None).cast("string"), F.lit(None).cast("long")
+
+    def cell(facet: int, cond: Column, skey: Column, nkey: Column, aux: Column) -> Column:
+        return F.when(
+            cond,
+            F.struct(
+                F.lit(facet).alias("facet"),
+                skey.alias("skey"),
+                nkey.alias("nkey"),
+                aux.alias("aux"),
+                F.lit(facet == FACET_HOUR).alias("base"),
+            ),
+        )
+
+    all_cells = {
+        FACET_IP: cell(FACET_IP, host.isNotNull() & (host != ""), host, null_l, path),
+        FACET_STATUS: cell(FACET_STATUS, status.isNotNull(), null_s, status.cast("long"), null_s),
+        FACET_AGENT: cell(FACET_AGENT, ua.isNotNull() & (ua != ""), ua, null_l, host),
+        FACET_PATH: cell(FACET_PATH, path.isNotNull() & (path != ""), path, null_l, host),
+        FACET_HOUR: cell(FACET_HOUR, F.lit(True), null_s, utc_hour(F.col("timestamp")).cast("long"), null_s),
+        FACET_SIZE: cell(FACET_SIZE, size > 0, null_s, size, null_s),
+    }
+    wanted = sorted(set(facets or all_cells) | {FACET_HOUR})
+    cells = F.array(*[all_cells[f] for f in wanted])
+    rows = df.select(
+        *by,
+        status.alias("_status"),
+        ua.isNotNull().alias("_has_agent"),
+        path.isNotNull().alias("_has_path"),
+        size.isNotNull().alias("_has_size"),
+        F.inline(F.filter(cells, lambda c: c.isNotNull())),
+    )
+    base = F.col("base")
+    st = F.col("_status")
+    return rows.groupBy(*by, "facet", "skey", "nkey").agg(
+        F.first("facet").alias("facet_of"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(st >= 400).alias("errors"),
+        F.count_if(st == 404).alias("nf"),
+        F.count_distinct("aux").alias("uniq"),
+        F.count_if(base & F.col("_has_agent")).alias("with_agent"),
+        F.count_if(base & F.col("_has_path")).alias("with_path"),
+        F.count_if(base & F.col("_has_size")).alias("with_size"),
+    )
+
+
+COUNT_COLUMNS = ["n", "errors", "nf", "uniq", "with_agent", "with_path", "with_size"]
+
+
+def _facet(counts: DataFrame, facet: int) -> DataFrame:
+    """Rows of one facet. The condition reads aggregate outputs only (facet_of, and all
+    counts, never negative): a filter on the grouping key would be pushed below the
+    aggregate, and unread counts would be pruned from it, either way giving each detector
+    its own aggregate instead of one shared shuffle."""
+    shared = F.greatest(*[F.col(c) for c in COUNT_COLUMNS]) >= 0
+    return counts.where((F.col("facet_of") == facet) & shared)
+
+
+def _with_total(agg: DataFrame, counts: DataFrame, field: str, by: Sequence[str]) -> DataFrame:
+    """Adds `total`: the detector's denominator (all rows, or rows with an agent, a path
+    or a size), summed from the hour facet, per `by` key."""
+    hours = _facet(counts, FACET_HOUR)
+    measure = F.col("n") if field == "rows" else F.col(field)
+    if not by:
+        return agg.withColumn("total", hours.agg(F.sum(measure)).scalar())
+    totals = hours.groupBy(*by).agg(F.sum(measure).alias("total"))
+    return agg.join(totals, list(by), "left")
+
+
+def ip_alerts(df: DataFrame, by: Sequence[str] = (), counts: DataFrame | None = None) -> DataFrame:
     """Addresses with outsized volume: n > 1000 or over 5 % of rows, the 20 largest.
 
     Every kept address alerts. Volume sets the first severity (critical > 10000,
     high > 5000, medium over 10 %); an error rate over one half then sets 'high', also
     down from critical; a narrow path set only adds a recommendation.
     """
+    counts = counts if counts is not None else facet_counts(df, by, [FACET_IP])
     host = F.col("remote_host")
-    agg = (
-        df.where(host.isNotNull() & (host != ""))
-        .groupBy(*by, "remote_host")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("status_code") >= 400).alias("errors"),
-            F.count_distinct("path").alias("paths"),
-        )
+    agg = _facet(counts, FACET_IP).select(
+        *by, F.col("skey").alias("remote_host"), "n", "errors", F.col("uniq").alias("paths")
     )
-    agg = with_count_of(agg, df, "total", by).withColumn("percentage", share(_n(), F.col("total")))
+    agg = _with_total(agg, counts, "rows", by).withColumn("percentage", share(_n(), F.col("total")))
     gated = agg.where((_n() > 1000) | (_pct() > 5))
     top = top_k(gated, 20, [F.desc("n"), F.asc("remote_host")], by)
     err_rate = F.col("errors") / _n()
@@ -139,11 +220,12 @@ def ip_alerts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def status_alerts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def status_alerts(df: DataFrame, by: Sequence[str] = (), counts: DataFrame | None = None) -> DataFrame:
     """Status codes whose share breaks a threshold; the first matching rule decides."""
     code = F.col("status_code")
-    agg = df.where(code.isNotNull()).groupBy(*by, "status_code").agg(F.count(F.lit(1)).alias("n"))
-    agg = with_count_of(agg, df, "total", by).withColumn("percentage", share(_n(), F.col("total")))
+    counts = counts if counts is not None else facet_counts(df, by, [FACET_STATUS])
+    agg = _facet(counts, FACET_STATUS).select(*by, F.col("nkey").cast("int").alias("status_code"), "n")
+    agg = _with_total(agg, counts, "rows", by).withColumn("percentage", share(_n(), F.col("total")))
     rules = [
         ((code >= 500) & (_pct() > 5), "critical", "High server error rate - investigate backend issues"),
         ((code == 404) & (_pct() > 20), "high", "High 404 rate suggests scanning activity"),
@@ -172,15 +254,14 @@ def status_alerts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def user_agent_alerts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def user_agent_alerts(df: DataFrame, by: Sequence[str] = (), counts: DataFrame | None = None) -> DataFrame:
     """Agents over 100 requests (top 50) that look automated, short or non-browser."""
     ua = F.col("user_agent")
-    agg = (
-        df.where(ua.isNotNull() & (ua != ""))
-        .groupBy(*by, "user_agent")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("remote_host").alias("unique_ips"))
+    counts = counts if counts is not None else facet_counts(df, by, [FACET_AGENT])
+    agg = _facet(counts, FACET_AGENT).select(
+        *by, F.col("skey").alias("user_agent"), "n", F.col("uniq").alias("unique_ips")
     )
-    agg = with_count_of(agg, df.where(ua.isNotNull()), "total", by)
+    agg = _with_total(agg, counts, "with_agent", by)
     agg = agg.withColumn("percentage", share(_n(), F.col("total")))
     top = top_k(agg.where(_n() > 100), 50, [F.desc("n"), F.asc("user_agent")], by)
     lower = F.lower(ua)
@@ -210,19 +291,14 @@ def user_agent_alerts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def path_alerts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def path_alerts(df: DataFrame, by: Sequence[str] = (), counts: DataFrame | None = None) -> DataFrame:
     """Paths over 50 requests (top 100) drawing scanning, attacks or few-address floods."""
     path = F.col("path")
-    agg = (
-        df.where(path.isNotNull() & (path != ""))
-        .groupBy(*by, "path")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_distinct("remote_host").alias("unique_ips"),
-            F.count_if(F.col("status_code") == 404).alias("nf"),
-        )
+    counts = counts if counts is not None else facet_counts(df, by, [FACET_PATH])
+    agg = _facet(counts, FACET_PATH).select(
+        *by, F.col("skey").alias("path"), "n", F.col("uniq").alias("unique_ips"), "nf"
     )
-    agg = with_count_of(agg, df.where(path.isNotNull()), "total", by)
+    agg = _with_total(agg, counts, "with_path", by)
     agg = agg.withColumn("percentage", share(_n(), F.col("total")))
     top = top_k(agg.where(_n() > 50), 100, [F.desc("n"), F.asc("path")], by)
     hit = contains_any(F.lower(path), PATH_WORDS)
@@ -252,13 +328,14 @@ def path_alerts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def hour_alerts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def hour_alerts(df: DataFrame, by: Sequence[str] = (), counts: DataFrame | None = None) -> DataFrame:
     """Hours of day whose traffic is more than 3x the mean hour (deviation > 2).
 
     The hourly table has at most 24 rows per key, so the mean and the total are windows
     over the key.
     """
-    hours = df.groupBy(*by, utc_hour(F.col("timestamp")).alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts if counts is not None else facet_counts(df, by, [FACET_HOUR])
+    hours = _facet(counts, FACET_HOUR).select(*by, F.col("nkey").cast("int").alias("hour"), "n")
     per_key = Window.partitionBy(*by) if by else Window.partitionBy()
     base = F.col("baseline")
     hours = hours.withColumns(
@@ -294,12 +371,13 @@ def hour_alerts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def response_size_alerts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def response_size_alerts(df: DataFrame, by: Sequence[str] = (), counts: DataFrame | None = None) -> DataFrame:
     """Exact sizes over 100 responses; of the 20 largest such sizes, huge repeated ones
     (> 10 MB, possible exfiltration) and tiny dominant ones (< 100 bytes, over 20 %)."""
     size = F.col("response_size")
-    agg = df.where(size > 0).groupBy(*by, "response_size").agg(F.count(F.lit(1)).alias("n"))
-    agg = with_count_of(agg, df.where(size.isNotNull()), "total", by)
+    counts = counts if counts is not None else facet_counts(df, by, [FACET_SIZE])
+    agg = _facet(counts, FACET_SIZE).select(*by, F.col("nkey").alias("response_size"), "n")
+    agg = _with_total(agg, counts, "with_size", by)
     agg = agg.withColumn("percentage", share(_n(), F.col("total")))
     top = top_k(agg.where(_n() > 100), 20, [F.desc("response_size")], by)
     big = (size > 10_000_000) & (_n() > 10)
@@ -340,8 +418,9 @@ def alerts_ranked(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Each detector's output is bounded by its own top-k or by the number of status codes
     and hours, so numbering them in one window per key is cheap.
     """
+    counts = facet_counts(df, by)
     parts = [
-        det(df, by).withColumn("detector_ord", F.lit(i).cast("int"))
+        det(df, by, counts).withColumn("detector_ord", F.lit(i).cast("int"))
         for i, det in enumerate(DETECTORS, start=1)
     ]
     union = parts[0]
