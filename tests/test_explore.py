@@ -1,4 +1,4 @@
-"""Column profile reports and drill-downs, against reference SQL and a row-by-row check."""
+"""Column profile reports and drill-downs, against SQL restatements and a row-by-row check."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Anomaly and abuse detectors against their reference SQL, and the rollups over them."""
+"""Anomaly and abuse detectors against SQL restatements of them, and the rollups over them."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@
 The rows are made up for the test: counts are chosen so that status shares sit exactly on
 the 20 %, 10 % and 1 % marks or just past them, and the abuse gates see 49/50 attempts,
 error rates of 0.79/0.80, 999/1000 requests, 5/6 paths, 19/20 not-found requests and more
-than ten bot agents. Every detector is compared with its reference SQL on this table.
+than ten bot agents. Every detector is compared with its SQL restatement on this table.
 """
 
 from __future__ import annotations

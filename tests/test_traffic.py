@@ -1,4 +1,4 @@
-"""Traffic reports against their reference SQL, plus laws the reports must keep."""
+"""Traffic reports against SQL restatements of them, plus laws the reports must keep."""
 
 from __future__ import annotations
 
