@@ -160,15 +160,24 @@ def _facet(counts: DataFrame, facet: int) -> DataFrame:
     return counts.where((F.col("facet_of") == facet) & shared)
 
 
+DENOMINATORS = {"rows": "n", "with_agent": "with_agent", "with_path": "with_path", "with_size": "with_size"}
+
+
 def _with_total(agg: DataFrame, counts: DataFrame, field: str, by: Sequence[str]) -> DataFrame:
     """Adds `total`: the detector's denominator (all rows, or rows with an agent, a path
-    or a size), summed from the hour facet, per `by` key."""
+    or a size), summed from the hour facet, per `by` key.
+
+    All four denominators come from one aggregate, so every detector shares it: without
+    keys it is one scalar subquery (computed once and reused), with keys a table of one
+    row per key joined back.
+    """
     hours = _facet(counts, FACET_HOUR)
-    measure = F.col("n") if field == "rows" else F.col(field)
+    sums = [F.sum(F.col(src)).alias(name) for name, src in DENOMINATORS.items()]
     if not by:
-        return agg.withColumn("total", hours.agg(F.sum(measure)).scalar())
-    totals = hours.groupBy(*by).agg(F.sum(measure).alias("total"))
-    return agg.join(totals, list(by), "left")
+        totals = hours.agg(F.struct(*sums).alias("t")).scalar()
+        return agg.withColumn("total", totals.getField(field))
+    totals = hours.groupBy(*by).agg(*sums)
+    return agg.join(totals.select(*by, F.col(field).alias("total")), list(by), "left")
 
 
 def ip_alerts(df: DataFrame, by: Sequence[str] = (), counts: DataFrame | None = None) -> DataFrame:

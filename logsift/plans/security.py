@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.functions.timewindow import Bound
 from logsift.operators import abuse, anomalies
-from logsift.plans.traffic import requests_in
-from logsift.sources.tables import read_requests
+from logsift.plans import traffic
+from logsift.sources.tables import read_requests, spread
+
+
+def requests_in(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Requests in the window, spread over all cores when the scan has few splits: the
+    detectors expand every row into several keys before their first shuffle."""
+    return spread(traffic.requests_in(spark, data_dir, start, end))
 
 
 def anomaly_ip(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
@@ -52,7 +58,7 @@ def alerts_by_severity(spark: SparkSession, data_dir: str, start: Bound = None,
 
 
 def daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalies.daily_alerts(read_requests(spark, data_dir))
+    return anomalies.daily_alerts(spread(read_requests(spark, data_dir)))
 
 
 def brute_force(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
