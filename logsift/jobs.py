@@ -1,11 +1,11 @@
 """Batch jobs for spark-submit.
 
-    spark-submit -m logsift.jobs load   --log-dir LOGS --format combined --out OUT
-    spark-submit -m logsift.jobs load   --data-dir TABLES --out OUT
-    spark-submit -m logsift.jobs report --table ACCESS_LOG --out OUT [--start T --end T]
-    spark-submit -m logsift.jobs alerts --table ACCESS_LOG --out OUT [--start T --end T]
-    spark-submit -m logsift.jobs abuse  --table ACCESS_LOG --out OUT [--start T --end T]
-    spark-submit -m logsift.jobs profile --table ACCESS_LOG --out OUT
+    spark-submit --py-files logsift.zip logsift/jobs.py load   --log-dir LOGS --format combined --out OUT
+    spark-submit --py-files logsift.zip logsift/jobs.py load   --data-dir TABLES --out OUT
+    spark-submit --py-files logsift.zip logsift/jobs.py report --table ACCESS_LOG --out OUT [--start T --end T]
+    spark-submit --py-files logsift.zip logsift/jobs.py alerts --table ACCESS_LOG --out OUT [--start T --end T]
+    spark-submit --py-files logsift.zip logsift/jobs.py abuse  --table ACCESS_LOG --out OUT [--start T --end T]
+    spark-submit --py-files logsift.zip logsift/jobs.py profile --table ACCESS_LOG --out OUT
 
 `load` parses raw log files (one line format for all, given by name, LogFormat string or
 regex) or the tabled lines of a folder (each file's own format) into the access-log table
