@@ -26,8 +26,12 @@ class BadBound(ValueError):
     pass
 
 
-def parse_bound(value: Bound) -> datetime | None:
-    """Bound as an aware UTC datetime; None for no bound; BadBound for text of another form."""
+def parse_bound(value: Bound, strict: bool = True) -> datetime | None:
+    """Bound as an aware UTC datetime; None for no bound; BadBound for unreadable text.
+
+    Strict text must have the dashboard form 'YYYY-MM-DDTHH:mm'; otherwise any ISO 8601
+    date or date-time is read too (no offset means UTC).
+    """
     if value is None:
         return None
     if isinstance(value, datetime):
@@ -36,29 +40,40 @@ def parse_bound(value: Bound) -> datetime | None:
         return datetime.combine(value, time(0), tzinfo=timezone.utc)
     text = str(value).strip()
     if not DASHBOARD_FORM.match(text):
-        raise BadBound(text)
+        if strict:
+            raise BadBound(text)
+        try:
+            parsed = datetime.fromisoformat(text)
+        except ValueError as exc:
+            raise BadBound(text) from exc
+        return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
     try:
         return datetime.strptime(text, "%Y-%m-%dT%H:%M").replace(tzinfo=timezone.utc)
     except ValueError as exc:
         raise BadBound(text) from exc
 
 
-def window_bounds(start: Bound, end: Bound) -> tuple[datetime | None, datetime | None]:
+def window_bounds(start: Bound, end: Bound, strict: bool = True) -> tuple[datetime | None, datetime | None]:
     """Both bounds parsed; (None, None) when either text bound is malformed."""
     try:
-        return parse_bound(start), parse_bound(end)
+        return parse_bound(start, strict), parse_bound(end, strict)
     except BadBound as exc:
-        log.warning("time window bound %r is not of the form YYYY-MM-DDTHH:mm; no filter", str(exc))
+        log.warning("time window bound %r cannot be read; no filter", str(exc))
         return None, None
 
 
-def time_window(df: DataFrame, start: Bound = None, end: Bound = None, column: str = "timestamp") -> DataFrame:
+def time_window(
+    df: DataFrame, start: Bound = None, end: Bound = None, column: str = "timestamp", strict: bool = True
+) -> DataFrame:
     """Rows with start <= column <= end; a missing bound leaves that side open.
 
+    `strict` takes text bounds only in the dashboard form; without it ISO forms are read
+    as well, as the alert views accept them.
+
     When the table has a `date` partition column the same bounds are added on it, so a
     table written partitioned by date only lists the partitions in the window.
     """
-    lo, hi = window_bounds(start, end)
+    lo, hi = window_bounds(start, end, strict)
     cond = None
     ts = F.col(column)
     if lo is not None:

@@ -235,7 +235,9 @@ def incremental_view(spark: SparkSession, target: str) -> DataFrame:
     data = _read_or_none(spark, os.path.join(target, "data"))
     if manifest is None or data is None:
         return spark.createDataFrame([], ACCESS_LOG)
-    committed = manifest.select("source_file", "run_id")
+    # one row per loaded file: broadcast when its size is proven small, so a very large
+    # file's rows are not shuffled to one task to meet its manifest row
+    committed = broadcast_if_small(manifest.select("source_file", "run_id"), BROADCAST_MAX_FILES)
     rows = data.where(F.col("kind") == "parsed").join(committed, ["source_file", "run_id"], "left_semi")
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in ACCESS_LOG.fields])
 

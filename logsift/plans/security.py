@@ -9,16 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logsift.functions.timewindow import Bound
+from logsift.functions.timewindow import Bound, time_window
 from logsift.operators import abuse, anomalies
-from logsift.plans import traffic
 from logsift.sources.tables import read_requests, spread
 
 
 def requests_in(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
     """Requests in the window, spread over all cores when the scan has few splits: the
     detectors expand every row into several keys before their first shuffle."""
-    return spread(traffic.requests_in(spark, data_dir, start, end))
+    return spread(time_window(read_requests(spark, data_dir), start, end, strict=False))
 
 
 def anomaly_ip(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:

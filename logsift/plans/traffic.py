@@ -9,6 +9,7 @@ tables registered as views; the tests check the Spark plans against them.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -249,5 +250,5 @@ def traffic_report_set(
 ) -> DataFrame:
     """Dashboard batch job: the six fixed reports for one window, each written as a table."""
     df = requests_in(spark, data_dir, start, end)
-    target = out_dir or job_dir(spark, "traffic_report_set", f"run-{os.getpid()}-{id(df)}")
+    target = out_dir or job_dir(spark, "traffic_report_set", uuid.uuid4().hex)
     return write_report_set(df, target)

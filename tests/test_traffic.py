@@ -81,3 +81,20 @@ def test_report_set_counts_written_rows(spark, sf_dir, tmp_path):
     assert got["top_ips"] == 10
     assert got["dataset_summary"] == 1
     assert got["status_codes"] == traffic.status_codes(spark, sf_dir).count()
+
+
+def test_window_text_forms():
+    import datetime as dt
+
+    from logsift.functions.timewindow import BadBound, parse_bound
+
+    utc = dt.timezone.utc
+    assert parse_bound("2026-03-05T10:30") == dt.datetime(2026, 3, 5, 10, 30, tzinfo=utc)
+    with pytest.raises(BadBound):
+        parse_bound("2026-03-05 10:30")
+    with pytest.raises(BadBound):
+        parse_bound("2026-13-05T10:30")
+    assert parse_bound("2026-03-05 10:30:15", strict=False) == dt.datetime(2026, 3, 5, 10, 30, 15, tzinfo=utc)
+    assert parse_bound("2026-03-05T10:30:00+01:00", strict=False) == dt.datetime(2026, 3, 5, 9, 30, tzinfo=utc)
+    with pytest.raises(BadBound):
+        parse_bound("yesterday", strict=False)
