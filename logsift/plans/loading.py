@@ -49,10 +49,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no) with its text and how many copies were shipped."""
-    return lines.groupBy("source_file", "line_no").agg(
-        F.any_value("value").alias("value"), F.count(F.lit(1)).alias("copies")
-    )
+    """One row per (source_file, line_no) with its text and how many copies were shipped.
+
+    Copies carry the same text, so the text is part of the grouping key: that keeps the
+    aggregate hash-based (a string in the aggregate buffer would force a sort of all lines).
+    """
+    return lines.groupBy("source_file", "line_no", "value").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def with_formats(lines: DataFrame, log_files: DataFrame) -> DataFrame:
@@ -205,8 +207,13 @@ def parse_preview(spark: SparkSession, data_dir: str, lines_per_file: int = 10)
 
 
 def dedupe_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id (re-delivered records are exact copies)."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id.
+
+    Re-delivered records are exact copies, so dropping repeated whole rows keeps one row
+    per id; grouping on every column stays a hash aggregate, where keeping the first row
+    per id would sort the whole feed.
+    """
+    return requests.distinct()
 
 
 def load_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
