@@ -132,8 +132,8 @@ def facet_counts(df: DataFrame, by: Sequence[str] = (), facets: Sequence[int] |
         ua.isNotNull().alias("_has_agent"),
         path.isNotNull().alias("_has_path"),
         size.isNotNull().alias("_has_size"),
-        F.inline(F.filter(cells, lambda c: c.isNotNull())),
-    )
+        F.inline(cells),
+    ).where(F.col("facet").isNotNull())
     base = F.col("base")
     st = F.col("_status")
     return rows.groupBy(*by, "facet", "skey", "nkey").agg(
