@@ -32,6 +32,7 @@ def col_of(name: str) -> Column:
 
 
 def dtype_of(df: DataFrame, name: str) -> DataType:
+    """Spark type of column `name` of `df`."""
     return df.schema[name].dataType
 
 
@@ -48,6 +49,7 @@ def utc_hour(ts: Column) -> Column:
 
 
 def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in the session zone, which the library keeps at UTC."""
     return F.to_date(ts)
 
 
@@ -116,10 +118,7 @@ def value_text(column: Column, dtype: DataType) -> Column:
     timestamps as 'yyyy-MM-dd HH:mm:ss[.fraction]' in UTC with trailing zeros dropped."""
     if isinstance(dtype, (DoubleType, FloatType)):
         return double_text(column.cast("double"))
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return column.cast("string")
-    if isinstance(dtype, BooleanType):
-        return column.cast("string")
+    # Spark prints timestamps in the session zone without trailing zeros of the fraction
     return column.cast("string")
 
 

@@ -37,6 +37,7 @@ def _write(df: DataFrame, out: str, name: str) -> None:
 
 
 def load(spark: SparkSession, args) -> None:
+    """Parse raw log files or tabled lines into OUT/access_logs, rejects beside the rows."""
     target = os.path.join(args.out, "access_logs")
     if args.log_dir:
         lines = read_log_lines(spark, args.log_dir)
@@ -60,10 +61,12 @@ def _table(spark: SparkSession, args) -> DataFrame:
 
 
 def report(spark: SparkSession, args) -> None:
+    """Write the six fixed traffic reports of the window under OUT."""
     write_report_set(_table(spark, args), args.out)
 
 
 def alerts(spark: SparkSession, args) -> None:
+    """Write the ranked anomaly alerts, then the summary and severity counts read from them."""
     df = _table(spark, args)
     ranked = anomalies.alerts_ranked(df)
     _write(ranked, args.out, "alerts")
@@ -73,12 +76,14 @@ def alerts(spark: SparkSession, args) -> None:
 
 
 def abuse_patterns(spark: SparkSession, args) -> None:
+    """Write the top threats and the count of patterns per type."""
     df = _table(spark, args)
     _write(abuse.top_threats(df), args.out, "top_threats")
     _write(abuse.pattern_counts(df), args.out, "pattern_counts")
 
 
 def column_profile(spark: SparkSession, args) -> None:
+    """Write the profile of every column of the table."""
     _write(profile.column_profile(spark.read.parquet(args.table)), args.out, "column_profile")
 
 
@@ -86,6 +91,7 @@ COMMANDS = {"load": load, "report": report, "alerts": alerts, "abuse": abuse_pat
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command-line entry: parse arguments, start the session and run one job."""
     parser = argparse.ArgumentParser(prog="logsift.jobs", description=__doc__.split("\n\n")[0])
     parser.add_argument("command", choices=sorted(COMMANDS))
     parser.add_argument("--log-dir", help="raw log files, folder or glob (load)")

@@ -22,6 +22,7 @@ REQUEST_COLUMNS = [f.name for f in REQUESTS.fields]
 
 
 def request_profile(spark: SparkSession, data_dir: str, approx: bool = False) -> DataFrame:
+    """Profile of every column of the request feed."""
     return profile.column_profile(spread(read_requests(spark, data_dir)), REQUEST_COLUMNS, approx=approx)
 
 
@@ -42,26 +43,32 @@ def column_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten smallest distinct values of every request column, as text."""
     return profile.column_samples(request_profile(spark, data_dir))
 
 
 def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most common values of every request column with their share of all rows."""
     return profile.column_top_values(request_profile(spark, data_dir))
 
 
 def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class (temporal, numerical, text, categorical) of every request column."""
     return profile.column_types(request_profile(spark, data_dir))
 
 
 def column_value_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kind of values (address, URL, agent, number, text) of every request column."""
     return profile.column_value_kinds(request_profile(spark, data_dir))
 
 
 def column_anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly score 0-1 of every request column."""
     return profile.column_anomaly_score(request_profile(spark, data_dir))
 
 
 def column_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overview of the non-empty request columns for the explorer's column list."""
     return profile.column_overview(request_profile(spark, data_dir))
 
 
@@ -73,6 +80,7 @@ def drilldown(
     columns: Sequence[str] = ("method", "status_code"),
     limit: int = 100,
 ) -> DataFrame:
+    """Most frequent value combinations of the chosen columns in the window."""
     return explore.drilldown(requests_in(spark, data_dir, start, end), columns, limit)
 
 
@@ -83,12 +91,14 @@ def drilldown_chart(
     end: Bound = None,
     columns: Sequence[str] = ("method", "status_code"),
 ) -> DataFrame:
+    """The twenty largest drill-down groups with a short joined label, for a bar chart."""
     return explore.drilldown_chart(requests_in(spark, data_dir, start, end), columns)
 
 
 def column_distribution(
     spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, column: str = "path", limit: int = 100
 ) -> DataFrame:
+    """Most frequent values of one column with their share of rows that have a value."""
     return explore.column_distribution(requests_in(spark, data_dir, start, end), column, limit)
 
 

@@ -58,6 +58,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def with_formats(lines: DataFrame, log_files: DataFrame) -> DataFrame:
+    """Lines with their file's format name, joined from the file list."""
     files = log_files.select("source_file", "format_name")
     return lines.join(broadcast_if_small(files, BROADCAST_MAX_FILES), "source_file", "inner")
 
@@ -68,16 +69,19 @@ def classify(lines: DataFrame, log_files: DataFrame, formats: list[LineFormat])
 
 
 def classified_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct shipped line of a folder, classified and parsed by its file's format."""
     formats = compiled_formats(read_log_formats(spark, data_dir))
     lines = distinct_lines(read_access_lines(spark, data_dir))
     return classify(lines, read_log_files(spark, data_dir), formats)
 
 
 def parsed_rows(classified: DataFrame) -> DataFrame:
+    """The access-log rows of classified lines."""
     return classified.where("ok").select(*ACCESS_LOG_COLUMNS)
 
 
 def reject_rows(classified: DataFrame) -> DataFrame:
+    """The non-blank lines that did not parse, as stored."""
     return classified.where(~F.col("ok") & ~F.col("blank")).select("source_file", "line_no", "value")
 
 
@@ -107,6 +111,7 @@ def write_load(classified: DataFrame, out_dir: str) -> None:
 
 
 def read_load(spark: SparkSession, out_dir: str, kind: str = "parsed") -> DataFrame:
+    """Parsed rows ('parsed') or rejects ('rejected') of a load written by `write_load`."""
     df = spark.read.option("basePath", out_dir).parquet(out_dir).where(F.col("kind") == kind)
     if kind == "parsed":
         return df.select(*[F.col(f.name).cast(f.dataType) for f in ACCESS_LOG.fields])

@@ -21,74 +21,91 @@ def requests_in(spark: SparkSession, data_dir: str, start: Bound = None, end: Bo
 
 
 def anomaly_ip(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Alerts on addresses with outsized volume, high error rates or narrow path use."""
     return anomalies.ip_alerts(requests_in(spark, data_dir, start, end))
 
 
 def anomaly_status(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Alerts on status codes whose share of requests breaks a threshold."""
     return anomalies.status_alerts(requests_in(spark, data_dir, start, end))
 
 
 def anomaly_user_agent(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Alerts on user agents that look automated, malicious, too simple or non-browser."""
     return anomalies.user_agent_alerts(requests_in(spark, data_dir, start, end))
 
 
 def anomaly_path(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Alerts on paths drawing scanning, attacks on sensitive endpoints or few-address floods."""
     return anomalies.path_alerts(requests_in(spark, data_dir, start, end))
 
 
 def anomaly_hour(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Alerts on hours of the day far above the mean hour."""
     return anomalies.hour_alerts(requests_in(spark, data_dir, start, end))
 
 
 def anomaly_response_size(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Alerts on exact response sizes that are huge and repeated, or tiny and dominant."""
     return anomalies.response_size_alerts(requests_in(spark, data_dir, start, end))
 
 
 def alerts_ranked(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """All anomaly alerts in one list, ranked by severity, frequency, detector and value."""
     return anomalies.alerts_ranked(requests_in(spark, data_dir, start, end))
 
 
 def security_summary(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """One-row summary of the ranked alerts: counts by severity and type, leading advice."""
     return anomalies.security_summary(alerts_ranked(spark, data_dir, start, end))
 
 
 def alerts_by_severity(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Number of ranked alerts per severity level, all four levels listed."""
     return anomalies.alerts_by_severity(alerts_ranked(spark, data_dir, start, end))
 
 
 def daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked alerts computed separately for every UTC day."""
     return anomalies.daily_alerts(spread(read_requests(spark, data_dir)))
 
 
 def brute_force(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Password guessing: addresses with many failing requests in one hour of day."""
     return abuse.brute_force(requests_in(spark, data_dir, start, end))
 
 
 def ddos(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Flooding: addresses sending very many requests to very few paths."""
     return abuse.ddos(requests_in(spark, data_dir, start, end))
 
 
 def scanning(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Scanning: addresses whose not-found requests spread over many paths."""
     return abuse.scanning(requests_in(spark, data_dir, start, end))
 
 
 def bots(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Bot user agents: self-declared automation, or one address sending many requests."""
     return abuse.bots(requests_in(spark, data_dir, start, end))
 
 
 def bot_affected_ips(
     spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, max_ips: int = 10
 ) -> DataFrame:
+    """Bot user agents with the first addresses that sent each of them."""
     return abuse.bots_with_addresses(requests_in(spark, data_dir, start, end), max_ips=max_ips)
 
 
 def pattern_counts(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Number of detected abuse patterns per type, all four types listed."""
     return abuse.pattern_counts(requests_in(spark, data_dir, start, end))
 
 
 def top_threats(
     spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, limit: int = 10
 ) -> DataFrame:
+    """All abuse patterns ranked by severity and confidence; the first `limit`."""
     return abuse.top_threats(requests_in(spark, data_dir, start, end), limit)
 
 

@@ -20,10 +20,12 @@ from logsift.sources.tables import read_requests
 
 
 def requests_in(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Rows of the request feed inside the window (all rows without bounds)."""
     return time_window(read_requests(spark, data_dir), start, end)
 
 
 def top_ips(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, limit: int = 10) -> DataFrame:
+    """The client addresses with the most requests."""
     return reports.top_ips(requests_in(spark, data_dir, start, end), limit)
 
 
@@ -55,6 +57,7 @@ ORDER BY request_count DESC, ip LIMIT 10
 
 
 def status_codes(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Requests per HTTP status code."""
     return reports.status_codes(requests_in(spark, data_dir, start, end))
 
 
@@ -64,6 +67,7 @@ SELECT status_code, count(*) AS count FROM requests GROUP BY status_code
 
 
 def hourly_requests(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Requests per UTC hour of day, all days together."""
     return reports.hourly_requests(requests_in(spark, data_dir, start, end))
 
 
@@ -76,6 +80,7 @@ FROM requests GROUP BY 1
 def suspicious_requests(
     spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, min_requests: int = 100
 ) -> DataFrame:
+    """Addresses with many requests and their error, not-found and distinct-path counts."""
     return reports.suspicious_requests(requests_in(spark, data_dir, start, end), min_requests)
 
 
@@ -91,12 +96,14 @@ FROM requests GROUP BY remote_host HAVING count(*) >= 100
 def suspicious_requests_approx(
     spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, min_requests: int = 100
 ) -> DataFrame:
+    """Suspicious addresses with a sketch-based distinct path count."""
     return reports.suspicious_requests(requests_in(spark, data_dir, start, end), min_requests, approx=True)
 
 
 def user_agents(
     spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, limit: int = 20
 ) -> DataFrame:
+    """The most frequent user agents with their distinct addresses."""
     return reports.user_agents(requests_in(spark, data_dir, start, end), limit)
 
 
@@ -110,10 +117,12 @@ GROUP BY user_agent ORDER BY request_count DESC, user_agent LIMIT 20
 def user_agents_approx(
     spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, limit: int = 20
 ) -> DataFrame:
+    """Top user agents with a sketch-based distinct address count."""
     return reports.user_agents(requests_in(spark, data_dir, start, end), limit, approx=True)
 
 
 def user_agent_view(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Table form of the top ten agents, long agents shortened."""
     return reports.user_agent_view(requests_in(spark, data_dir, start, end))
 
 
@@ -130,6 +139,7 @@ FROM top
 
 
 def dataset_summary(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """One row: rows, distinct addresses, earliest and latest request."""
     return reports.dataset_summary(requests_in(spark, data_dir, start, end))
 
 
@@ -141,10 +151,12 @@ FROM requests
 
 
 def dataset_summary_approx(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """One-row summary with a sketch-based distinct address count."""
     return reports.dataset_summary(requests_in(spark, data_dir, start, end), approx=True)
 
 
 def time_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest request time."""
     return reports.time_range(read_requests(spark, data_dir))
 
 
@@ -154,6 +166,7 @@ SELECT min("timestamp") AS earliest, max("timestamp") AS latest FROM requests
 
 
 def per_ip_profile(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Per-address request, error, not-found, success, path and agent counts."""
     return reports.per_ip_profile(requests_in(spark, data_dir, start, end))
 
 
@@ -169,10 +182,12 @@ FROM requests GROUP BY remote_host
 
 
 def per_ip_profile_approx(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Per-address profile with sketch-based distinct counts."""
     return reports.per_ip_profile(requests_in(spark, data_dir, start, end), approx=True)
 
 
 def daily_top_ips(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """Per UTC day, the ten addresses with the most requests."""
     return reports.daily_top_ips(read_requests(spark, data_dir), limit)
 
 
@@ -188,6 +203,7 @@ SELECT * FROM r WHERE rank <= 10
 
 
 def traffic_heatmap(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Requests, errors and distinct addresses per UTC date and hour."""
     return reports.traffic_heatmap(requests_in(spark, data_dir, start, end))
 
 
@@ -201,6 +217,7 @@ FROM requests GROUP BY 1, 2
 
 
 def response_size_histogram(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Requests and bytes per decade bucket of response size."""
     return reports.response_size_histogram(requests_in(spark, data_dir, start, end))
 
 
@@ -213,6 +230,7 @@ FROM requests WHERE response_size IS NOT NULL GROUP BY 1
 
 
 def file_extensions(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Requests per file extension of the requested path."""
     return reports.file_extensions(requests_in(spark, data_dir, start, end))
 
 

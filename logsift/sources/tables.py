@@ -16,10 +16,12 @@ from logsift.session import use_utc
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table `name` in `data_dir`."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table `name` of `data_dir`, read with the session at UTC."""
     use_utc(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -31,15 +33,18 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipped log lines: (source_file, line_no, value)."""
     df = read_table(spark, data_dir, "access_lines")
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in ACCESS_LINES.fields])
 
 
 def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipped files and their line formats."""
     return read_table(spark, data_dir, "log_files")
 
 
 def read_log_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line formats: name, kind and pattern."""
     return read_table(spark, data_dir, "log_formats")
 
 

@@ -40,6 +40,7 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table read as a file stream, new files becoming new micro-batches."""
     use_utc(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -88,6 +89,7 @@ def ingest_lines(
 
 
 def read_ingested(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The access-log rows an ingest stream has committed to its sink."""
     return spark.read.parquet(sink_dir).select(*[F.col(f.name).cast(f.dataType) for f in ACCESS_LOG.fields])
 
 
