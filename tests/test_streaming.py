@@ -92,3 +92,38 @@ def test_hourly_traffic_equals_batch(spark, sf_dir, tmp_path):
         .agg(F.count(F.lit(1)).alias("request_count"), F.count_if(s >= 400).alias("error_count"), F.count_if(s >= 500).alias("server_error_count"))
     )
     assert spark_rows(got) == spark_rows(batch)
+
+
+def test_counters_survive_restarts_and_late_batches(spark, sf_dir, tmp_path):
+    # the feed cut into three files in arrival order; rows arriving up to 36 hours late put
+    # rows of earlier hours into later files, so later runs update earlier windows
+    from pyspark.sql import Window
+
+    src = str(tmp_path / "req")
+    req = read_requests(spark, sf_dir)
+    part = F.ntile(3).over(Window.orderBy("ingested_at", "request_id"))
+    req.withColumn("_part", part).write.partitionBy("_part").parquet(src)
+    inbox = str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    base = str(tmp_path / "hourly")
+    from logsift.schema import REQUESTS
+
+    for i, d in enumerate(sorted(x for x in os.listdir(src) if x.startswith("_part="))):
+        for name in os.listdir(os.path.join(src, d)):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(src, d, name), os.path.join(inbox, f"{i}-{name}"))
+        stream = live.read_stream(spark, inbox, REQUESTS)
+        counts = live.hourly_traffic(stream)
+        live.start_updates(counts, os.path.join(base, "changes"), os.path.join(base, "_checkpoint")).awaitTermination()
+    changes = spark.read.parquet(os.path.join(base, "changes"))
+    assert changes.select("batch_id").distinct().count() >= 3
+    # some hour was written by more than one batch: a later file updated it
+    assert changes.groupBy("hour_start").count().where("count > 1").count() > 0
+    got = live.latest(changes, ["hour_start"])
+    s = F.col("status_code")
+    batch = req.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("request_count"),
+        F.count_if(s >= 400).alias("error_count"),
+        F.count_if(s >= 500).alias("server_error_count"),
+    )
+    assert spark_rows(got) == spark_rows(batch)
