@@ -8,7 +8,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logsift.functions.timewindow import Bound
 from logsift.operators import explore, profile, reports
