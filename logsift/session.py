@@ -22,6 +22,9 @@ DEFAULT_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.ui.enabled": "false",
+    # PySpark otherwise records the Python call site of every DataFrame call, which
+    # dominates driver time when the detectors build their plans
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -26,16 +26,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def conform(df: DataFrame, schema) -> DataFrame:
+    """`df` with the columns of `schema` in its order and types (casting only where the
+    stored type differs)."""
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    if [f.name for f in df.schema.fields] == schema.fieldNames() and all(
+        stored[f.name] == f.dataType for f in schema.fields
+    ):
+        return df
+    return df.select(
+        *[(df[f.name] if stored.get(f.name) == f.dataType else df[f.name].cast(f.dataType)).alias(f.name) for f in schema.fields]
+    )
+
+
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The structured request feed, in its declared column order and types."""
-    df = read_table(spark, data_dir, "requests")
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in REQUESTS.fields])
+    return conform(read_table(spark, data_dir, "requests"), REQUESTS)
 
 
 def read_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipped log lines: (source_file, line_no, value)."""
-    df = read_table(spark, data_dir, "access_lines")
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in ACCESS_LINES.fields])
+    return conform(read_table(spark, data_dir, "access_lines"), ACCESS_LINES)
 
 
 def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
