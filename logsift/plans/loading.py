@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from logsift.functions.timewindow import time_window
 from logsift.operators.parse import PARSED_FIELDS, LineFormat, compile_format, parse_lines
 from logsift.schema import ACCESS_LOG, REQUESTS
 from logsift.session import job_dir
@@ -118,6 +119,15 @@ def read_load(spark: SparkSession, out_dir: str, kind: str = "parsed") -> DataFr
     return df.select("source_file", "line_no", "value")
 
 
+def read_access_log(spark: SparkSession, out_dir: str, start=None, end=None) -> DataFrame:
+    """Parsed rows of a load inside a time window. The window is applied while the
+    `date` partition column is still there, so only the partitions of the window's dates
+    are listed and read."""
+    df = spark.read.option("basePath", out_dir).parquet(out_dir).where(F.col("kind") == "parsed")
+    df = time_window(df, start, end)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in ACCESS_LOG.fields])
+
+
 def run_load(spark: SparkSession, lines: DataFrame, log_files: DataFrame, log_formats: DataFrame, out_dir: str) -> DataFrame:
     """Parse shipped lines into `out_dir` and return the parsed table read back.
 

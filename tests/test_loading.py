@@ -79,3 +79,13 @@ def test_incremental_load_reruns_and_recovers(spark, sf_dir, tmp_path):
 def test_load_requests_keeps_one_row_per_id(spark, sf_dir, tmp_path):
     out = loading.load_requests(spark, sf_dir, out_dir=str(tmp_path / "req"))
     assert_same(out, sf_dir, loading.LOAD_REQUESTS_SQL)
+
+
+def test_window_on_loaded_table_prunes_date_partitions(spark, sf_dir, tmp_path):
+    out = str(tmp_path / "load")
+    full = loading.load_access_logs(spark, sf_dir, out_dir=out)
+    day = loading.read_access_log(spark, out, "2026-03-05T00:00", "2026-03-05T23:59")
+    plan = day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    want = full.where("timestamp >= '2026-03-05 00:00:00' and timestamp <= '2026-03-05 23:59:00'")
+    assert spark_rows(day) == spark_rows(want)
