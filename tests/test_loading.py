@@ -89,3 +89,8 @@ def test_window_on_loaded_table_prunes_date_partitions(spark, sf_dir, tmp_path):
     assert "PartitionFilters: [" in plan and "date" in plan.split("PartitionFilters: [")[1].split("]")[0]
     want = full.where("timestamp >= '2026-03-05 00:00:00' and timestamp <= '2026-03-05 23:59:00'")
     assert spark_rows(day) == spark_rows(want)
+
+
+def test_incremental_and_batch_agree_on_odd_rows(spark, odd_dir, tmp_path):
+    got = loading.incremental_ingest(spark, odd_dir, target=str(tmp_path / "inc"))
+    assert spark_rows(got) == spark_rows(loading.load_access_logs(spark, odd_dir))

@@ -127,3 +127,8 @@ def test_counters_survive_restarts_and_late_batches(spark, sf_dir, tmp_path):
         F.count_if(s >= 500).alias("server_error_count"),
     )
     assert spark_rows(got) == spark_rows(batch)
+
+
+def test_stream_ingest_on_odd_rows_equals_batch(spark, odd_dir, tmp_path):
+    got = runs.stream_ingest_lines(spark, odd_dir, work_dir=str(tmp_path / "w"))
+    assert spark_rows(got) == spark_rows(loading.load_access_logs(spark, odd_dir))
