@@ -15,6 +15,7 @@ side, partitioned by kind and UTC date.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 import uuid
 
@@ -28,6 +29,8 @@ from logsift.schema import ACCESS_LOG, REQUESTS
 from logsift.session import job_dir
 from logsift.sources.tables import read_access_lines, read_log_files, read_log_formats, read_requests
 
+log = logging.getLogger(__name__)
+
 # Largest file list joined by broadcast; beyond it the join shuffles both sides.
 BROADCAST_MAX_FILES = 2_000_000
 
@@ -141,6 +144,9 @@ def run_load(spark: SparkSession, lines: DataFrame, log_files: DataFrame, log_fo
     parsed = read_load(spark, out_dir, "parsed")
     if parsed.isEmpty():
         raise LoadError("no line of the listed log files parses under its format")
+    rejected = read_load(spark, out_dir, "rejected").count()
+    if rejected:
+        log.warning("%d log lines did not parse; they are kept in %s/kind=rejected", rejected, out_dir)
     return parsed
 
 
