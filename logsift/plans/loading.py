@@ -5,8 +5,8 @@ The raw side is three tables: `access_lines` (source_file, line_no, value), `log
 file may be shipped twice; a (source_file, line_no) pair always carries the same text,
 so one copy is kept.
 
-Plan shape of a load: one shuffle to drop repeated lines (a hash aggregate keyed by file
-and line number, so one huge file still spreads over many tasks), a broadcast join to the
+Plan shape of a load: one shuffle to drop repeated lines (a hash aggregate keyed by file,
+line number and text, so one huge file still spreads over many tasks), a broadcast join to the
 file list when that list is small (checked by counting it, a sort-merge join otherwise),
 the parse as plain expressions, and one write that puts parsed rows and rejects side by
 side, partitioned by kind and UTC date.
@@ -38,7 +38,7 @@ ACCESS_LOG_COLUMNS = [f.name for f in ACCESS_LOG.fields]
 
 
 class LoadError(RuntimeError):
-    pass
+    """A load that must not go on: a listed file has no lines, or no line parses."""
 
 
 def compiled_formats(log_formats: DataFrame) -> list[LineFormat]:
