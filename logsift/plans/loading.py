@@ -282,7 +282,8 @@ def incremental_load(
     Each run writes under target/data/run_id=<id>/ and then appends (source_file, run_id)
     of its files to target/_manifest, which is the commit. Readers keep only rows whose
     (source_file, run_id) is in the manifest, so output of a run that stopped before its
-    commit is ignored and its files are parsed again by the next run.
+    commit is ignored and its files are parsed again by the next run. Runs on one target
+    must not overlap: two runs at once would both take the same new files.
     """
     manifest = _read_or_none(spark, os.path.join(target, "_manifest"))
     files = log_files.select("source_file", "format_name")
