@@ -9,6 +9,10 @@ recommendations are `array_compact(array(when(rule_1, text_1), ...))`.
 Every detector takes `by`: extra grouping keys (for example the UTC date) for running the
 same detection once per key in a single plan. All detectors output the alert columns of
 `logsift.schema.ALERT`, after the `by` keys.
+
+The counts come from `facet_counts`, one aggregate over all detector keys. A detector run
+alone computes only its own keys; `alerts_ranked` computes them all once and hands the
+same aggregate to all six, so the input is read once for the whole list.
 """
 
 from __future__ import annotations
