@@ -30,3 +30,20 @@ def test_load_then_reports_alerts_abuse_profile(spark, tmp_path):
     assert spark.read.parquet(os.path.join(out, "abuse", "pattern_counts")).count() == 4
     assert spark.read.parquet(os.path.join(out, "alerts", "alerts_by_severity")).count() == 4
     assert spark.read.parquet(os.path.join(out, "profile", "column_profile")).count() > 10
+
+
+def test_load_from_tables_and_windowed_report(spark, sf_dir, tmp_path):
+    from conftest import spark_rows
+
+    from logsift.plans import loading, traffic
+
+    out = str(tmp_path / "out")
+    jobs.main(["load", "--data-dir", sf_dir, "--out", out])
+    table = os.path.join(out, "access_logs")
+    parsed = spark.read.parquet(table).where("kind = 'parsed'").drop("kind", "value", "date")
+    assert spark_rows(parsed.select(*loading.ACCESS_LOG_COLUMNS)) == spark_rows(loading.load_access_logs(spark, sf_dir))
+    reqs = str(tmp_path / "requests")
+    spark.read.parquet(os.path.join(sf_dir, "requests.parquet")).write.parquet(reqs)
+    jobs.main(["report", "--table", reqs, "--out", os.path.join(out, "report"), "--start", "2026-03-05T00:00", "--end", "2026-03-06T12:00"])
+    got = spark.read.parquet(os.path.join(out, "report", "top_ips"))
+    assert spark_rows(got) == spark_rows(traffic.time_window_top_ips(spark, sf_dir))
