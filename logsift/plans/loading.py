@@ -141,13 +141,14 @@ def run_load(spark: SparkSession, lines: DataFrame, log_files: DataFrame, log_fo
         raise LoadError(f"listed log files not found: {[r.source_file for r in missing]}")
     classified = classify(distinct_lines(lines), log_files, compiled_formats(log_formats))
     write_load(classified, out_dir)
-    parsed = read_load(spark, out_dir, "parsed")
-    if parsed.isEmpty():
+    # one small job: rows per kind, answered from the Parquet footers
+    written = spark.read.option("basePath", out_dir).parquet(out_dir).groupBy("kind").count().collect()
+    counts = {r["kind"]: r["count"] for r in written}
+    if not counts.get("parsed"):
         raise LoadError("no line of the listed log files parses under its format")
-    rejected = read_load(spark, out_dir, "rejected").count()
-    if rejected:
-        log.warning("%d log lines did not parse; they are kept in %s/kind=rejected", rejected, out_dir)
-    return parsed
+    if counts.get("rejected"):
+        log.warning("%d log lines did not parse; they are kept in %s/kind=rejected", counts["rejected"], out_dir)
+    return read_load(spark, out_dir, "parsed")
 
 
 def _run_dir(spark: SparkSession, job: str) -> str:

@@ -94,3 +94,19 @@ def test_window_on_loaded_table_prunes_date_partitions(spark, sf_dir, tmp_path):
 def test_incremental_and_batch_agree_on_odd_rows(spark, odd_dir, tmp_path):
     got = loading.incremental_ingest(spark, odd_dir, target=str(tmp_path / "inc"))
     assert spark_rows(got) == spark_rows(loading.load_access_logs(spark, odd_dir))
+
+
+def test_load_fails_when_nothing_parses_or_a_file_is_missing(spark, tmp_path):
+    import pytest
+
+    from logsift.schema import LOG_FORMATS
+
+    # made-up lines that match no format
+    lines = spark.createDataFrame([("f.log", 1, "junk"), ("f.log", 2, "more junk")], "source_file string, line_no long, value string")
+    files = spark.createDataFrame([("f.log", "common")], "source_file string, format_name string")
+    formats = spark.createDataFrame([("common", "logformat", '%h %l %u %t "%r" %>s %O')], LOG_FORMATS)
+    with pytest.raises(loading.LoadError):
+        loading.run_load(spark, lines, files, formats, str(tmp_path / "a"))
+    listed = spark.createDataFrame([("f.log", "common"), ("gone.log", "common")], "source_file string, format_name string")
+    with pytest.raises(loading.LoadError):
+        loading.run_load(spark, lines, listed, formats, str(tmp_path / "b"))
