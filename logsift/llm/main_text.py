@@ -17,12 +17,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from html.parser import HTMLParser
+from html import unescape
+from itertools import accumulate
 
-import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsift.llm.work import settle
@@ -56,48 +56,93 @@ ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
     "main menu nav ol p pre section table ul".split()
 )
+# Elements whose content is text without markup, up to their end tag
+RAW = frozenset("script style textarea title xmp iframe noembed noframes noscript template".split())
+# Parts of a page whose articles are not the page's own
+FOREIGN = frozenset("comment comments disqus reply replies sidebar widget related recommended".split())
+
 _NAMES = re.compile(r"[a-z]+")
+# A comment, a declaration, or a tag (1: slash, 2: name, 3: attributes, where quotes may hold `>`)
+_MARKUP = re.compile(
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)"""
+    r"""|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z))""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""(?:^|[\s"'/])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
+Subtree = tuple[int, int, int]  # hash, first character, end
 
-class _Element:
-    __slots__ = ("tag", "start", "noise", "is_main", "holds_main", "digest", "in_main")
 
-    def __init__(self, tag: str, start: int, noise: bool, is_main: bool, in_main: bool):
-        self.tag, self.start, self.noise, self.in_main = tag, start, noise, in_main
-        self.is_main = self.holds_main = is_main
-        self.digest = xxhash.xxh3_64(tag)
+class _Element:
+    __slots__ = ("tag", "start", "noise", "is_main", "holds_main", "foreign", "in_main", "digest", "first_subtree")
 
 
-class PageReader(HTMLParser):
-    """Reads one page into text parts, deleting noise and the template's subtrees as they end."""
+class PageReader:
+    """Reads a page into text, dropping noise elements as they end."""
 
-    def __init__(self, template: frozenset[int] = frozenset()):
-        super().__init__(convert_charrefs=True)
-        self.template = template
+    def __init__(self) -> None:
         self.parts: list[str] = []
-        self.subtrees: set[int] = set()
-        self.main: list[str] = []
+        self.subtrees: list[Subtree] = []  # positions are indexes into `parts`
+        self.mains: list[tuple[int, int]] = []
         self._stack: list[_Element] = []
         self._open: Counter[str] = Counter()
-        self._in_main = 0
+        self._in_main = self._foreign = 0
+
+    def read(self, page: str) -> PageReader:
+        at, size = 0, len(page)
+        while at < size:
+            found = _MARKUP.search(page, at)
+            self._text(page[at : found.start()] if found else page[at:])
+            if not found:
+                break
+            at = found.end()
+            closing, tag, attributes = found.groups()
+            if not tag:
+                continue
+            tag = tag.lower()
+            if tag not in INLINE:
+                self.parts.append(" ")
+            if closing:
+                self._close(tag)
+            elif tag in RAW:
+                end = re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE).search(page, at)
+                at = end.start() if end else size
+                if tag == "textarea":
+                    continue
+            elif tag not in VOID:
+                self._start(tag, attributes)
+        while self._stack:
+            self._end(self._stack.pop())
+        return self
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
-            self.parts.append(" ")
-        if tag in VOID:
-            return
+    def _text(self, text: str) -> None:
+        if text:
+            if "&" in text:
+                text = unescape(text)
+            self.parts.append(text)
+            if self._stack and not text.isspace():
+                self._stack[-1].digest.append(text)
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in ENDS_PARAGRAPH and self._stack and self._stack[-1].tag == "p":
             self._end(self._stack.pop())
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        noise = tag in DROPPED or (bool(names) and not NOISE.isdisjoint(_NAMES.findall(names)))
-        is_main = not noise and (tag in ("article", "main") or "main" in names.split())
-        self._stack.append(_Element(tag, len(self.parts), noise, is_main, self._in_main > 0))
-        self._in_main += is_main
+        names = ()
+        if attributes and "=" in attributes:
+            names = _NAMES.findall(" ".join(a or b or c for a, b, c in _ATTRIBUTE.findall(attributes)).lower())
+        element = _Element()
+        element.tag, element.start, element.digest = tag, len(self.parts), [tag]
+        element.first_subtree = len(self.subtrees)
+        element.noise = tag in DROPPED or not NOISE.isdisjoint(names)
+        element.foreign = tag not in ("html", "body") and not FOREIGN.isdisjoint(names)
+        element.in_main = self._in_main > 0
+        element.is_main = not element.noise and not self._foreign and (tag in ("article", "main") or "main" in names)
+        element.holds_main = element.is_main
+        self._in_main += element.is_main
+        self._foreign += element.foreign
+        self._stack.append(element)
         self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
-            self.parts.append(" ")
+    def _close(self, tag: str) -> None:
         if self._open[tag]:
             while True:
                 element = self._stack.pop()
@@ -105,77 +150,73 @@ class PageReader(HTMLParser):
                 if element.tag == tag:
                     break
 
-    def handle_data(self, data: str) -> None:
-        self.parts.append(data)
-        if self._stack and not data.isspace():
-            self._stack[-1].digest.update(data.encode("utf-8", "surrogatepass"))
-
     def _end(self, element: _Element) -> None:
         self._open[element.tag] -= 1
-        parent = self._stack[-1] if self._stack else None
-        hashed = element.digest.intdigest() - (1 << 63)
-        if parent:
-            parent.digest.update(hashed.to_bytes(8, "little", signed=True))
+        self._in_main -= element.is_main
+        self._foreign -= element.foreign
+        # a wrapper around the article is never noise, whatever it is called
         if element.noise and not element.holds_main:
             del self.parts[element.start :]
+            del self.subtrees[element.first_subtree :]
             return
-        may_go = not element.holds_main and not (element.in_main and element.tag in PROSE) and element.tag not in INLINE
-        if may_go and len(self.parts) > element.start and any(not p.isspace() for p in self.parts[element.start :]):
-            if hashed in self.template:
-                del self.parts[element.start :]
-                return
-            self.subtrees.add(hashed)
-        if element.is_main:
-            self._in_main -= 1
-            if not element.in_main:
-                self.main += [" ", *self.parts[element.start :]]
+        parent = self._stack[-1] if self._stack else None
+        if element.tag in INLINE:
+            if parent:
+                parent.digest += element.digest
+        elif len(element.digest) > 1:
+            hashed = xxhash.xxh3_64_intdigest("\0".join(element.digest).encode("utf-8", "surrogatepass")) - (1 << 63)
+            if parent:
+                parent.digest.append(str(hashed))
+            if not element.holds_main and not (element.in_main and element.tag in PROSE):
+                self.subtrees.append((hashed, element.start, len(self.parts)))
+        if element.is_main and not element.in_main:
+            self.mains.append((element.start, len(self.parts)))
         if parent:
             parent.holds_main |= element.holds_main
 
-    def read(self, html: str) -> PageReader:
-        self.feed(html)
-        self.close()
-        while self._stack:
-            self._end(self._stack.pop())
-        return self
+    def result(self) -> tuple[str, list[Subtree]]:
+        """The text of the article, or of the page where none is marked, and the places of its
+        subtrees in it. White space is as in the page."""
+        ranges = [r for r in self.mains if not "".join(self.parts[slice(*r)]).isspace()] or [(0, len(self.parts))]
+        text, places, length = [], [], 0
+        for first, end in ranges:
+            offsets = [length, *accumulate(map(len, self.parts[first:end]), initial=length)][1:]
+            places += [(h, offsets[a - first], offsets[b - first]) for h, a, b in self.subtrees if a >= first and b <= end]
+            text += [*self.parts[first:end], " "]
+            length = offsets[-1] + 1
+        return "".join(text), places
 
-    def text(self) -> str:
-        """The article, or all that is left where the page marks none; white space is collapsed."""
-        return " ".join("".join(self.main).split()) or " ".join("".join(self.parts).split())
 
+PARSED = "page_id bigint, url string, host string, text string, subtrees array<struct<hash:bigint,start:int,end:int>>"
 
-def _hosts(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("host", F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)))
 
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Pages (page_id, url, html) as text with the places of their subtrees."""
+    host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1))
 
-def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int = TEMPLATE_PAGES) -> DataFrame:
+    def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            read = [PageReader().read(html or "").result() for html in batch["html"]]
+            batch["text"] = [text for text, _ in read]
+            batch["subtrees"] = [[{"hash": h, "start": a, "end": b} for h, a, b in places] for _, places in read]
+            yield batch[["page_id", "url", "host", "text", "subtrees"]]
+
+    return pages.select("page_id", "url", host.alias("host"), "html").mapInPandas(parse, PARSED)
+
+
+def site_templates(parsed: DataFrame, share: float = TEMPLATE_SHARE, least: int = TEMPLATE_PAGES) -> DataFrame:
     """(host, template): hashes of the subtrees that make up each host's template.
 
-    `pages` has host and html. A host's list is short: its pages hold few subtrees each, and
-    one in the list takes a `share` of them.
+    A host's list is short: its pages hold few subtrees each, and one in the list takes a
+    `share` of them.
     """
-
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found: Counter[tuple[str, int]] = Counter()
-            for host, html in zip(batch["host"], batch["html"], strict=True):
-                found[host, 0] += 1  # the page itself
-                found.update((host, subtree) for subtree in PageReader().read(html or "").subtrees)
-            hosts, subtrees = zip(*found, strict=True) if found else ((), ())
-            yield pd.DataFrame({"host": hosts, "subtree": subtrees, "pages": list(found.values())})
-
-    counted = (
-        pages.where("host <> ''")
-        .select("host", "html")
-        .mapInPandas(count, "host string, subtree bigint, pages bigint")
+    known = parsed.where("host <> ''")
+    totals = known.groupBy("host").agg(F.count("*").alias("all_pages"))
+    return (
+        known.select("host", F.explode(F.array_distinct("subtrees.hash")).alias("subtree"))
         .groupBy("host", "subtree")
-        .agg(F.sum("pages").alias("pages"))
+        .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= least)
-    )
-    counted = settle(counted, "subtrees")
-    totals = counted.where("subtree = 0").select("host", F.col("pages").alias("all_pages"))
-    return (
-        counted.where("subtree <> 0")
         .join(totals, "host")
         .where(F.col("pages") >= share * F.col("all_pages"))
         .groupBy("host")
@@ -183,19 +224,29 @@ def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int =
     )
 
 
+def _without(text: Column, cuts: Column) -> Column:
+    """`text` without the stretches `cuts`, sorted by start, of which inner ones may be nested."""
+
+    def cut(done: Column, part: Column) -> Column:
+        kept = F.concat(done["kept"], F.substring(text, done["at"] + 1, part["start"] - done["at"]), F.lit(" "))
+        outer = F.struct(part["end"].alias("at"), kept.alias("kept"))
+        return F.when(part["start"] >= done["at"], outer).otherwise(done)
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("kept"))
+    return F.aggregate(cuts, begin, cut, lambda d: F.concat(d["kept"], F.substring(text, d["at"] + 1, F.length(text))))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """`page_id, url, text` for each row of `pages` (page_id, url, html)."""
-    pages = _hosts(pages.select("page_id", "url", "html"))
-    templates = settle(site_templates(pages), "templates")
-
-    def extract(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [
-                PageReader(frozenset() if template is None else frozenset(np.asarray(template).tolist())).read(html or "").text()
-                for html, template in zip(batch["html"], batch["template"], strict=True)
-            ]
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
-
-    return pages.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInPandas(
-        extract, "page_id bigint, url string, text string"
+    parsed = settle(parse_pages(pages), "parsed-pages")
+    # written, so that Spark knows its size when it plans the join
+    templates = settle(site_templates(parsed), "templates")
+    found = F.filter("subtrees", lambda s: F.array_contains("template", s["hash"]))
+    # an outer subtree comes before the inner ones that start with it
+    cuts = F.array_sort(
+        F.transform(found, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["end"].alias("end")))
+    )
+    text = F.when(F.size(found) > 0, _without(F.col("text"), cuts)).otherwise(F.col("text"))
+    return parsed.join(templates, "host", "left").select(
+        "page_id", "url", F.trim(F.regexp_replace(text, r"(?U)[\s\x1C-\x1F]+", " ")).alias("text")
     )

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import archives, language, licences, main_text, packing, personal_data
+from logsift.llm import archives, language, licences, main_text, packing, personal_data, toxicity
 from logsift.llm.work import new_folder
 from logsift.sources.tables import read_table
 
@@ -83,3 +83,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     texts = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+# Texts with this score or more are taken for toxic
+TOXIC_FROM = 0.3
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled documents not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    scores = model.score(docs, ["doc_id", held_out().alias("held_out")])
+    return scores.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
