@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsift.llm import archives, language, licences, main_text, packing, personal_data, toxicity
+from logsift.llm import benchmark_leaks as leaks
 from logsift.llm.work import new_folder
 from logsift.sources.tables import read_table
 
@@ -95,3 +96,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out()))
     scores = model.score(docs, ["doc_id", held_out().alias("held_out")])
     return scores.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, exactly or lightly edited."""
+    return leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
