@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import archives, language, licences, main_text, packing, personal_data, toxicity
+from logsift.llm import archives, language, licences, main_text, nearest, packing, personal_data, toxicity
 from logsift.llm import benchmark_leaks as leaks
 from logsift.llm.work import new_folder
 from logsift.sources.tables import read_table
@@ -101,3 +101,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, exactly or lightly edited."""
     return leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    return nearest.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
