@@ -37,7 +37,7 @@ STORE_LISTS = 4
 # A query visits lists whose centroid is at most this much farther than its nearest
 SEARCH_RATIO = 1.35
 # Neighbours per centroid in the graph, and centroids kept on the way
-DEGREE, BEAM = 16, 48
+DEGREE, BEAM = 16, 64
 # Rows of a list, and of the queries that visit it, compared by one task at a time
 BLOCK_ROWS, BLOCK_QUERIES = 8_192, 1_024
 

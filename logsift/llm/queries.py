@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import archives, language, licences, main_text, nearest, packing, personal_data, toxicity
+from logsift.llm import archives, language, licences, main_text, near_copies, nearest, packing, personal_data, toxicity
 from logsift.llm import benchmark_leaks as leaks
 from logsift.llm.work import new_folder
 from logsift.sources.tables import read_table
@@ -106,3 +106,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return nearest.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.9 over three-word shingles."""
+    return near_copies.near_copy_groups(read_table(spark, data_dir, "documents"))
