@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame
 WINDOW = 4096
 # Tokens held in open windows before they are closed: 32 MB of ids
 ROUND_TOKENS = 8 << 20
-# Words whose ids a Python worker remembers before it starts over: about 250 MB
-WORD_CACHE = 1_200_000
+# Words whose ids a Python worker remembers before it starts over: about 350 MB
+WORD_CACHE = 1_800_000
 
 SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
@@ -67,8 +67,10 @@ class WordTokenizer:
         if None in found:
             if len(self._known) > WORD_CACHE:
                 self._known = {"": b""}
-            self._learn({p for p in parts if p not in self._known})
-            found = map(self._known.__getitem__, parts)
+            missing = [i for i, ids in enumerate(found) if ids is None]
+            self._learn({parts[i] for i in missing})
+            for i in missing:
+                found[i] = self._known[parts[i]]
         return b"".join(found)
 
     def _learn(self, new: set[str]) -> None:
@@ -120,14 +122,15 @@ class Packer:
 
     def _place(self, piece: Piece) -> None:
         size, window, levels = piece[2], self.window, self.levels
+        # levels with a window that has room, the fullest first
+        able = np.flatnonzero(levels[: window + 1 - size])[::-1]
         # change of the sum of squares when a window at level h moves to level h + size
-        change = 2 * (levels[size:] - levels[: window + 1 - size]) + 2
-        change[-1] = 1 - 2 * levels[window - size]  # the window is full and leaves the array
-        usable = levels[: window + 1 - size] > 0
-        change = np.where(usable, change, np.iinfo(np.int64).max)
-        change[0] = 2 * levels[size] + 1  # a new window
-        # the fullest of equally good windows
-        level = len(change) - 1 - int(np.argmin(change[::-1]))
+        change = 2 * (levels[able + size] - levels[able]) + 2
+        if len(able) and able[0] + size == window:
+            change[0] -= 1  # the window is full and leaves the array
+        best = int(np.argmin(change)) if len(able) else -1
+        # a new window only adds one at its level
+        level = int(able[best]) if best >= 0 and change[best] <= 2 * levels[size] + 1 else 0
         pieces = []
         if level:
             pieces = self.open[level].pop()
