@@ -132,8 +132,10 @@ class PageReader:
         element = _Element()
         element.tag, element.start, element.digest = tag, len(self.parts), [tag]
         element.first_subtree = len(self.subtrees)
+        if tag in ("html", "body"):
+            names = ()  # their classes describe the layout
         element.noise = tag in DROPPED or not NOISE.isdisjoint(names)
-        element.foreign = tag not in ("html", "body") and not FOREIGN.isdisjoint(names)
+        element.foreign = not FOREIGN.isdisjoint(names)
         element.in_main = self._in_main > 0
         element.is_main = not element.noise and not self._foreign and (tag in ("article", "main") or "main" in names)
         element.holds_main = element.is_main
