@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from logsift.functions.timewindow import time_window
 from logsift.operators import abuse, anomalies, profile
-from logsift.plans.loading import run_load
+from logsift.plans.loading import read_access_log, run_load
 from logsift.plans.traffic import write_report_set
 from logsift.schema import LOG_FORMATS
 from logsift.session import build_session
@@ -57,7 +57,11 @@ def load(spark: SparkSession, args) -> None:
 
 
 def _table(spark: SparkSession, args) -> DataFrame:
-    return time_window(spark.read.parquet(args.table), args.start, args.end)
+    """The table's rows in the window; of a load's output folder only the parsed rows."""
+    table = spark.read.parquet(args.table)
+    if "kind" in table.columns:
+        return read_access_log(spark, args.table, args.start, args.end)
+    return time_window(table, args.start, args.end)
 
 
 def report(spark: SparkSession, args) -> None:
@@ -84,7 +88,7 @@ def abuse_patterns(spark: SparkSession, args) -> None:
 
 def column_profile(spark: SparkSession, args) -> None:
     """Write the profile of every column of the table."""
-    _write(profile.column_profile(spark.read.parquet(args.table)), args.out, "column_profile")
+    _write(profile.column_profile(_table(spark, args)), args.out, "column_profile")
 
 
 COMMANDS = {"load": load, "report": report, "alerts": alerts, "abuse": abuse_patterns, "profile": column_profile}
@@ -94,7 +98,7 @@ def main(argv: list[str] | None = None) -> None:
     """Command-line entry: parse arguments, start the session and run one job."""
     parser = argparse.ArgumentParser(prog="logsift.jobs", description=__doc__.split("\n\n")[0])
     parser.add_argument("command", choices=sorted(COMMANDS))
-    parser.add_argument("--log-dir", help="raw log files, folder or glob (load)")
+    parser.add_argument("--log-dir", nargs="+", help="raw log files, folders or globs (load)")
     parser.add_argument("--format", default="combined", help="line format name, LogFormat string or regex (load)")
     parser.add_argument("--data-dir", help="folder of access_lines, log_files, log_formats tables (load)")
     parser.add_argument("--table", help="access-log Parquet table")

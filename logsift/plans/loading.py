@@ -31,9 +31,6 @@ from logsift.sources.tables import read_access_lines, read_log_files, read_log_f
 
 log = logging.getLogger(__name__)
 
-# Largest file list joined by broadcast; beyond it the join shuffles both sides.
-BROADCAST_MAX_FILES = 2_000_000
-
 ACCESS_LOG_COLUMNS = [f.name for f in ACCESS_LOG.fields]
 
 
@@ -47,11 +44,6 @@ def compiled_formats(log_formats: DataFrame) -> list[LineFormat]:
     return [compile_format(r.pattern, r.kind, r.format_name) for r in rows]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a side proven to hold at most `max_rows` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (source_file, line_no) with its text and how many copies were shipped.
 
@@ -64,7 +56,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def with_formats(lines: DataFrame, log_files: DataFrame) -> DataFrame:
     """Lines with their file's format name, joined from the file list."""
     files = log_files.select("source_file", "format_name")
-    return lines.join(broadcast_if_small(files, BROADCAST_MAX_FILES), "source_file", "inner")
+    return lines.join(files, "source_file", "inner")
 
 
 def classify(lines: DataFrame, log_files: DataFrame, formats: list[LineFormat]) -> DataFrame:
@@ -100,7 +92,8 @@ def write_load(classified: DataFrame, out_dir: str) -> None:
 
     Layout: out_dir/kind=parsed/date=YYYY-MM-DD/ and out_dir/kind=rejected/; blank lines
     are not written. Sorting within each task by kind and date keeps one open file per
-    task at a time.
+    task at a time. The rebalance makes files follow the amount of data per date: large dates
+    are split over tasks, small ones written by one.
     """
     ok = F.col("ok")
     out = classified.where(~F.col("blank")).select(
@@ -111,7 +104,8 @@ def write_load(classified: DataFrame, out_dir: str) -> None:
         *[F.col(c) for c in PARSED_FIELDS],
         F.to_date("timestamp").alias("date"),
     )
-    out.sortWithinPartitions("kind", "date").write.partitionBy("kind", "date").parquet(out_dir)
+    spread = out.hint("rebalance", F.col("kind"), F.col("date"))
+    spread.sortWithinPartitions("kind", "date").write.partitionBy("kind", "date").parquet(out_dir)
 
 
 def read_load(spark: SparkSession, out_dir: str, kind: str = "parsed") -> DataFrame:
@@ -242,7 +236,7 @@ def load_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Load the request feed once per request_id, written partitioned by UTC date."""
     target = out_dir or _run_dir(spark, "load_requests")
     rows = dedupe_requests(read_requests(spark, data_dir)).withColumn("date", F.to_date("timestamp"))
-    rows.sortWithinPartitions("date").write.partitionBy("date").parquet(target)
+    rows.hint("rebalance", F.col("date")).sortWithinPartitions("date").write.partitionBy("date").parquet(target)
     back = spark.read.parquet(target)
     return back.select(*[F.col(f.name).cast(f.dataType) for f in REQUESTS.fields])
 
@@ -258,15 +252,29 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def incremental_view(spark: SparkSession, target: str) -> DataFrame:
-    """Rows of the target that belong to a committed (file, run) pair."""
-    manifest = _read_or_none(spark, os.path.join(target, "_manifest"))
+MANIFEST = "source_file string, run_id string, file_rows bigint, file_lines bigint, entry bigint"
+
+
+def _manifest(spark: SparkSession, target: str) -> DataFrame:
+    """The newest manifest entry of each file: the run that holds it, its rows and distinct lines."""
+    try:
+        entries = spark.read.schema(MANIFEST).parquet(os.path.join(target, "_manifest"))
+    except AnalysisException:
+        return spark.createDataFrame([], MANIFEST)
+    values = F.struct("run_id", "file_rows", "file_lines", "entry")
+    newest = entries.groupBy("source_file").agg(F.max_by(values, F.coalesce("entry", F.lit(0))).alias("v"))
+    return newest.select("source_file", "v.*")
+
+
+def incremental_view(spark: SparkSession, target: str, log_files: DataFrame | None = None) -> DataFrame:
+    """Rows of the target from each file's newest committed run; only of listed files when the
+    file list is given."""
     data = _read_or_none(spark, os.path.join(target, "data"))
-    if manifest is None or data is None:
+    if data is None:
         return spark.createDataFrame([], ACCESS_LOG)
-    # one row per loaded file: broadcast when its size is proven small, so a very large
-    # file's rows are not shuffled to one task to meet its manifest row
-    committed = broadcast_if_small(manifest.select("source_file", "run_id"), BROADCAST_MAX_FILES)
+    committed = _manifest(spark, target).select("source_file", "run_id")
+    if log_files is not None:
+        committed = committed.join(log_files.select("source_file"), "source_file", "left_semi")
     rows = data.where(F.col("kind") == "parsed").join(committed, ["source_file", "run_id"], "left_semi")
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in ACCESS_LOG.fields])
 
@@ -278,33 +286,51 @@ def incremental_load(
     log_formats: DataFrame,
     target: str,
 ) -> DataFrame:
-    """Parse and append only files not yet committed to `target`; safe to rerun.
-
-    Each run writes under target/data/run_id=<id>/ and then appends (source_file, run_id)
-    of its files to target/_manifest, which is the commit. Readers keep only rows whose
-    (source_file, run_id) is in the manifest, so output of a run that stopped before its
-    commit is ignored and its files are parsed again by the next run. Runs on one target
-    must not overlap: two runs at once would both take the same new files.
+    """Parse files that are new or have grown since their last load; safe to rerun.
+
+    The manifest keeps each file's number of rows and of distinct lines. Files with another
+    number of rows than before are counted anew, and those with new lines are parsed again as
+    a whole. Each run writes under target/data/run_id=<id>/ and then appends to
+    target/_manifest, which is the commit: readers take a file's rows from its newest committed
+    run, so output of a stopped run, which stays on disk, is ignored. Runs on one target must
+    not overlap.
     """
-    manifest = _read_or_none(spark, os.path.join(target, "_manifest"))
-    files = log_files.select("source_file", "format_name")
-    if manifest is not None:
-        files = files.join(manifest.select("source_file"), "source_file", "left_anti")
-    if files.isEmpty():
-        return incremental_view(spark, target)
+    known = _manifest(spark, target).withColumnsRenamed(
+        {"run_id": "old_run", "file_rows": "old_rows", "file_lines": "old_lines"}
+    )
+    files = log_files.select("source_file").join(known, "source_file", "left")
+    rows = lines.groupBy("source_file").agg(F.count("*").alias("file_rows"))
+    found = files.join(rows, "source_file", "left")
     run_id = "r" + uuid.uuid4().hex
-    # pin this run's file list in the shared folder: it is what the commit will record
+    # pin this run's files in the shared folder: it is what the commit will record
     pinned = os.path.join(target, "_runs", run_id)
-    files.select("source_file").write.parquet(pinned)
-    new = spark.read.parquet(pinned)
-    new_lines = lines.join(broadcast_if_small(new, BROADCAST_MAX_FILES), "source_file", "left_semi")
-    missing = missing_files(new_lines, new).limit(5).collect()
+    found.where(~F.col("file_rows").eqNullSafe(F.col("old_rows"))).write.parquet(pinned)
+    changed = spark.read.parquet(pinned)
+    missing = changed.where("file_rows is null and old_run is null").limit(5).collect()
     if missing:
         raise LoadError(f"listed log files not found: {[r.source_file for r in missing]}")
-    classified = classify(distinct_lines(new_lines), log_files, compiled_formats(log_formats))
-    write_load(classified, os.path.join(target, "data", f"run_id={run_id}"))
-    new.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(os.path.join(target, "_manifest"))
-    return incremental_view(spark, target)
+    changed = changed.where("file_rows is not null")
+    if changed.isEmpty():
+        return incremental_view(spark, target, log_files)
+    changed_lines = distinct_lines(lines.join(changed.select("source_file"), "source_file", "left_semi"))
+    counted = changed_lines.groupBy("source_file").agg(F.count("*").alias("file_lines"))
+    counted.write.parquet(pinned + "-lines")
+    changed = changed.join(spark.read.parquet(pinned + "-lines"), "source_file")
+    grown = ~F.col("file_lines").eqNullSafe(F.col("old_lines"))
+    new = changed.where(grown).select("source_file")
+    if not new.isEmpty():
+        new_lines = changed_lines.join(new, "source_file", "left_semi")
+        classified = classify(new_lines, log_files, compiled_formats(log_formats))
+        write_load(classified, os.path.join(target, "data", f"run_id={run_id}"))
+    entries = changed.select(
+        "source_file",
+        F.when(grown, F.lit(run_id)).otherwise(F.col("old_run")).alias("run_id"),
+        "file_rows",
+        "file_lines",
+        (F.coalesce("entry", F.lit(0)) + 1).alias("entry"),
+    )
+    entries.write.mode("append").parquet(os.path.join(target, "_manifest"))
+    return incremental_view(spark, target, log_files)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logsift.functions.timewindow import Bound, time_window
 from logsift.operators import abuse, anomalies
-from logsift.sources.tables import read_requests, spread
+from logsift.sources.tables import read_requests
 
 
 def requests_in(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
-    """Requests in the window, spread over all cores when the scan has few splits: the
-    detectors expand every row into several keys before their first shuffle."""
-    return spread(time_window(read_requests(spark, data_dir), start, end, strict=False))
+    """Requests in the window."""
+    return time_window(read_requests(spark, data_dir), start, end, strict=False)
 
 
 def anomaly_ip(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
@@ -67,7 +66,7 @@ def alerts_by_severity(spark: SparkSession, data_dir: str, start: Bound = None,
 
 def daily_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked alerts computed separately for every UTC day."""
-    return anomalies.daily_alerts(spread(read_requests(spark, data_dir)))
+    return anomalies.daily_alerts(read_requests(spark, data_dir))
 
 
 def brute_force(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:

@@ -57,16 +57,3 @@ def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_log_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line formats: name, kind and pattern."""
     return read_table(spark, data_dir, "log_formats")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than the default parallelism.
-
-    A table stored as a few large row groups scans in a few tasks; work heavy per row
-    (parsing lines, exploding columns) then runs on a few cores. A round-robin exchange
-    fixes that. A large table already has more splits than cores and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logsift.functions.columns import distinct_count
 from logsift.operators.parse import parse_lines
-from logsift.plans.loading import BROADCAST_MAX_FILES, broadcast_if_small, compiled_formats
+from logsift.plans.loading import compiled_formats
 from logsift.schema import ACCESS_LOG, REQUESTS
 from logsift.session import use_utc
 
@@ -61,17 +61,17 @@ def ingest_lines(
 
     Repeated lines are dropped by streaming deduplication on (source_file, line_no); its
     state holds one key per line seen and lives in the checkpoint (use the RocksDB state
-    store on large inputs). The file list and formats are static lookups: the list is
-    joined by broadcast when small.
+    store on large inputs). The file list and formats are static lookups. Lines of files that
+    are not listed go to the rejects, so a file listed late can still be loaded from there.
     """
     formats = compiled_formats(log_formats)
-    files = broadcast_if_small(log_files.select("source_file", "format_name"), BROADCAST_MAX_FILES)
+    files = log_files.select("source_file", "format_name")
     distinct = lines.dropDuplicates(["source_file", "line_no"])
-    classified = parse_lines(distinct.join(files, "source_file", "inner"), formats)
+    classified = parse_lines(distinct.join(files, "source_file", "left"), formats)
     parsed = classified.where("ok").select(
         *[F.col(f.name).cast(f.dataType) for f in ACCESS_LOG.fields], F.to_date("timestamp").alias("date")
     )
-    rejects = classified.where(~F.col("ok") & ~F.col("blank")).select("source_file", "line_no", "value")
+    rejects = classified.where(~F.coalesce("ok", F.lit(False)) & ~F.col("blank")).select("source_file", "line_no", "value")
 
     def start(df: DataFrame, path: str, name: str, partition: Sequence[str] = ()) -> StreamingQuery:
         w = (

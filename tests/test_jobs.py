@@ -22,10 +22,11 @@ def test_load_then_reports_alerts_abuse_profile(spark, tmp_path):
     parsed = spark.read.parquet(table).where("kind = 'parsed'")
     assert parsed.count() == 500
     assert spark.read.parquet(table).where("kind = 'rejected'").count() == 1
-    parsed_dir = os.path.join(out, "parsed_only")
-    parsed.drop("kind", "value").write.parquet(parsed_dir)
     for command in ("report", "alerts", "abuse", "profile"):
-        jobs.main([command, "--table", parsed_dir, "--out", os.path.join(out, command)])
+        jobs.main([command, "--table", table, "--out", os.path.join(out, command)])
+    # the rejected line beside the parsed rows is not counted
+    statuses = spark.read.parquet(os.path.join(out, "report", "status_codes"))
+    assert statuses.agg({"count": "sum"}).first()[0] == 500
     assert spark.read.parquet(os.path.join(out, "report", "top_ips")).count() == 5
     assert spark.read.parquet(os.path.join(out, "abuse", "pattern_counts")).count() == 4
     assert spark.read.parquet(os.path.join(out, "alerts", "alerts_by_severity")).count() == 4

@@ -76,6 +76,24 @@ def test_incremental_load_reruns_and_recovers(spark, sf_dir, tmp_path):
     assert len(os.listdir(os.path.join(target, "data"))) == 3
 
 
+def test_incremental_load_follows_growing_and_delisted_files(spark, sf_dir, tmp_path):
+    target = str(tmp_path / "inc")
+    lines, files = read_access_lines(spark, sf_dir), read_log_files(spark, sf_dir)
+    formats = read_log_formats(spark, sf_dir)
+    early = loading.incremental_load(spark, lines.where("line_no <= 20"), files, formats, target)
+    assert early.agg(F.max("line_no")).first()[0] <= 20
+    grown = loading.incremental_load(spark, lines, files, formats, target)
+    assert spark_rows(grown) == spark_rows(loading.load_access_logs(spark, sf_dir))
+    # lines shipped once more are no new lines: nothing is parsed again
+    runs = len(os.listdir(os.path.join(target, "data")))
+    again = loading.incremental_load(spark, lines.union(lines.limit(5)), files, formats, target)
+    assert len(os.listdir(os.path.join(target, "data"))) == runs
+    assert again.count() == grown.count()
+    one = files.orderBy("source_file").limit(1)
+    left = loading.incremental_load(spark, lines, one, formats, target)
+    assert {r[0] for r in left.select("source_file").distinct().collect()} == {one.first()["source_file"]}
+
+
 def test_load_requests_keeps_one_row_per_id(spark, sf_dir, tmp_path):
     out = loading.load_requests(spark, sf_dir, out_dir=str(tmp_path / "req"))
     assert_same(out, sf_dir, loading.LOAD_REQUESTS_SQL)
