@@ -23,6 +23,7 @@ an n-gram has one element; repeated rows each keep their row.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -36,10 +37,12 @@ from logsift.llm.work import settle
 WORDS, SIMILAR = 3, 90
 # Counters for frequencies, and the parts in which tasks send them: 4 MB in 256 parts
 COUNTERS, PARTS = 1 << 20, 256
-# A counter is frequent from this multiple of the mean on, plus a few for small inputs
-FREQUENT_TIMES, FREQUENT_LEAST = 2, 50
-# Buckets of the histograms
-BUCKETS = 64
+# A counter is frequent when it exceeds the mean by this many standard deviations and elements
+DEVIATIONS, FREQUENT_LEAST = 6, 20
+# Buckets of the histograms, and of the coarse ones that are compared first
+BUCKETS, COARSE = 256, 32
+# Pairs compared at once
+PAIRS = 100_000
 # Frequent elements are dealt into one group for this many elements of a set, pairs stay in a group
 GROUP_ELEMENTS = 32
 # First round: partners tried along each of a few orders of a list, and kept per set
@@ -120,13 +123,18 @@ def measure_sets(docs: DataFrame, words: int) -> DataFrame:
     def measure(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
-            rows = []
+            rows, slots = [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 elements = shingles(text, words)
-                np.add.at(counts, (elements & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
-                histogram = np.bincount((elements >> np.uint64(58)).astype(np.int64), minlength=BUCKETS)
+                slots.append((elements & np.uint64(COUNTERS - 1)).astype(np.int32))
+                if len(slots) == 1000:
+                    counts += np.bincount(np.concatenate(slots), minlength=COUNTERS).astype(np.uint32)
+                    slots = []
+                histogram = np.bincount((elements >> np.uint64(56)).astype(np.int64), minlength=BUCKETS)
                 data = np.minimum(histogram, 255).astype(np.uint8).tobytes()
                 rows.append((doc_id, set_id(elements), len(elements), data, -1))
+            if slots:
+                counts += np.bincount(np.concatenate(slots), minlength=COUNTERS).astype(np.uint32)
             yield pd.DataFrame(rows, columns=["doc_id", "set_id", "size", "data", "part"])
         parts = counts.reshape(PARTS, -1)
         used = np.flatnonzero(parts.any(axis=1))
@@ -148,7 +156,7 @@ def frequent_counters(measured: DataFrame) -> np.ndarray:
     added = measured.where("part >= 0").select("part", "data").groupBy("part").applyInPandas(add, "part int, data binary")
     for row in added.collect():  # 8 MB, whatever the input
         total[row["part"]] = np.frombuffer(row["data"], np.uint64)
-    return total.ravel() > FREQUENT_TIMES * total.mean() + FREQUENT_LEAST
+    return total.ravel() > total.mean() + DEVIATIONS * np.sqrt(total.mean()) + FREQUENT_LEAST
 
 
 def candidate_lists(docs: DataFrame, frequent: np.ndarray, words: int, percent: int) -> DataFrame:
@@ -205,42 +213,62 @@ def _with_end(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield None
 
 
-def _possible(sizes: np.ndarray, histograms: np.ndarray, i: np.ndarray, j: np.ndarray, percent: int) -> tuple:
-    """Which pairs their histograms allow to be similar, and how far apart those are."""
-    apart = np.abs(histograms[i] - histograms[j]).sum(axis=-1)
-    total = sizes[i] + sizes[j]
-    # |x - y| + |y - x| <= (100 - s) / (100 + s) * (|x| + |y|) for a similarity of s percent
-    return apart * (100 + percent) <= (100 - percent) * total, apart
-
-
-def _promising(sizes: np.ndarray, histograms: np.ndarray, percent: int) -> tuple:
-    """Pairs of near neighbours along a few orders of the list."""
-    rng, pairs, count = np.random.default_rng(1), [], len(sizes)
+def _promising(roots: np.ndarray, sizes: np.ndarray, histograms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (i, j) of near neighbours along a few orders of a list; all pairs of a short list."""
+    count = len(sizes)
+    if count <= REACH:
+        yield _corners(count)
+        return
+    rng = np.random.default_rng(1)
     for order in range(ORDERS):
-        line = histograms @ rng.normal(size=BUCKETS) if order else sizes
+        line = histograms @ rng.normal(size=histograms.shape[1]) if order else sizes
         along = np.argsort(line, kind="stable")
-        for step in range(1, min(REACH, count - 1) + 1):
-            pairs.append(np.stack([along[:-step], along[step:]], axis=1))
-    i, j = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0).T
-    good, apart = _possible(sizes, histograms, i, j, percent)
-    return i[good], j[good], apart[good]
+        for step in range(1, REACH + 1):
+            yield along[:-step], along[step:]
+
+
+def _across(roots: np.ndarray, sizes: np.ndarray, histograms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs (i, j) of a list whose sets are in different groups so far."""
+    if len(roots) <= REACH:
+        i, j = _corners(len(roots))
+        apart = roots[i] != roots[j]
+        yield i[apart], j[apart]
+        return
+    _, group, counts = np.unique(roots, return_inverse=True, return_counts=True)
+    # sets of the largest group are met by all others, and never compare among themselves
+    main = group == np.argmax(counts)
+    places = np.arange(len(roots))
+    for i in np.flatnonzero(~main):
+        j = np.flatnonzero(main | ((group != group[i]) & (places > i)))
+        yield np.full(len(j), i), j
 
 
-def _across(sizes: np.ndarray, histograms: np.ndarray, roots: np.ndarray, percent: int) -> tuple:
-    """All possible pairs of sets that are in different groups so far."""
-    names, group, counts = np.unique(roots, return_inverse=True, return_counts=True)
-    found = []
-    # sets of the largest group are met by all others, and never compare among themselves
-    main = int(np.argmax(counts))
-    for i in np.flatnonzero(group != main):
-        j = np.flatnonzero((group == main) | ((group != group[i]) & (np.arange(len(sizes)) > i)))
-        good, apart = _possible(sizes, histograms, np.full(len(j), i), j, percent)
-        found.append(np.stack([np.full(good.sum(), i), j[good], apart[good]]))
-    return tuple(np.concatenate(found, axis=1)) if found else (np.empty(0, int),) * 3
+@cache
+def _corners(count: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.triu_indices(count, 1)
 
 
 def propose_pairs(lists: DataFrame, percent: int, across: bool) -> DataFrame:
-    """(a, b, apart) for `lists` (list_id, set_id, size, histogram, root), a < b."""
+    """(list_id, a, b, apart) for `lists` (list_id, set_id, size, histogram, root), a < b: pairs of
+    sets whose histograms allow them to be similar. `across` asks for all pairs between groups.
+    Otherwise the most promising ones are given, and a row without a pair for each list too long
+    to have been compared in full."""
+    pairs_of = _across if across else _promising
+
+    def possible(names, sets, sizes, fine, coarse, pairs: list) -> pd.DataFrame:
+        i, j = (np.concatenate(side) for side in zip(*pairs, strict=True))
+        # |x - y| + |y - x| <= (100 - s) / (100 + s) * (|x| + |y|) for a similarity of s percent
+        most = (100 - percent) * (sizes[i] + sizes[j]) // (100 + percent)
+        near = np.abs(sizes[i] - sizes[j]) <= most
+        i, j, most = i[near], j[near], most[near]
+        for histograms in (coarse, fine):
+            apart = np.abs(histograms[i] - histograms[j]).sum(axis=1)
+            near = apart <= most
+            i, j, most, apart = i[near], j[near], most[near], apart[near]
+        found = pd.DataFrame(
+            {"list_id": names[i], "a": np.minimum(sets[i], sets[j]), "b": np.maximum(sets[i], sets[j]), "apart": apart}
+        ).drop_duplicates(["a", "b"] if across else None)
+        return found if across else found.sort_values(["apart", "b"]).groupby(["list_id", "a"]).head(PARTNERS)
 
     def propose(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -251,28 +279,29 @@ def propose_pairs(lists: DataFrame, percent: int, across: bool) -> DataFrame:
             names = rows["list_id"].to_numpy()
             starts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])).tolist()
             ends = [*starts[1:], len(rows)]
-            if batch is not None:
+            if batch is not None:  # the last list may go on in the next batch
                 rest = rows.iloc[starts.pop() :].reset_index(drop=True)
                 ends.pop()
             sets, sizes, roots = (rows[c].to_numpy(np.int64) for c in ("set_id", "size", "root"))
-            histograms = np.frombuffer(b"".join(rows["histogram"]), np.uint8).reshape(-1, BUCKETS).astype(np.int16)
-            found = []
+            fine = np.frombuffer(b"".join(rows["histogram"]), np.uint8).reshape(-1, BUCKETS).astype(np.int16)
+            coarse = fine.reshape(len(fine), COARSE, -1).sum(axis=2, dtype=np.int32)
+            pairs, held = [], 0
+            if not across:
+                long = names[[s for s, e in zip(starts, ends, strict=True) if e - s > REACH]]
+                yield pd.DataFrame({"list_id": long, "a": None, "b": None, "apart": None}).astype(dict.fromkeys(["a", "b", "apart"], "Int64"))
             for start, end in zip(starts, ends, strict=True):
-                own = slice(start, end)
-                if across and (roots[own] == roots[start]).all():
-                    continue
-                if across:
-                    i, j, apart = _across(sizes[own], histograms[own], roots[own], percent)
-                else:
-                    i, j, apart = _promising(sizes[own], histograms[own], percent)
-                found.append(np.stack([sets[own][i], sets[own][j], apart]))
-            if found:
-                a, b, apart = np.concatenate(found, axis=1)
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b), "apart": apart}).drop_duplicates()
+                for i, j in pairs_of(roots[start:end], sizes[start:end], coarse[start:end]):
+                    pairs.append((i + start, j + start))
+                    held += len(i)
+                    if held >= PAIRS:
+                        yield possible(names, sets, sizes, fine, coarse, pairs)
+                        pairs, held = [], 0
+            if pairs:
+                yield possible(names, sets, sizes, fine, coarse, pairs)
 
     ordered = lists.repartition("list_id").sortWithinPartitions("list_id")
     columns = ordered.select("list_id", "set_id", "size", "histogram", "root")
-    return columns.mapInPandas(propose, "a bigint, b bigint, apart bigint").distinct()
+    return columns.mapInPandas(propose, "list_id bigint, a bigint, b bigint, apart bigint")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
@@ -302,14 +331,18 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR
     lists = candidate_lists(docs, frequent_counters(measured), words, percent)
     lists = settle(lists.join(sets.drop("doc_id"), "set_id"), "candidate-lists")
 
-    pairs = propose_pairs(lists.withColumn("root", F.col("set_id")), percent, across=False)
+    proposed = settle(propose_pairs(lists.withColumn("root", F.col("set_id")), percent, across=False), "proposed-pairs")
+    pairs = proposed.where("a is not null").select("a", "b", "apart").distinct()
     rank = F.row_number().over(Window.partitionBy("a").orderBy("apart", "b"))
     tried = settle(pairs.withColumn("rank", rank).where(F.col("rank") <= PARTNERS).select("a", "b"), "promising-pairs")
     links = settle(confirmed(tried, docs, sets.select("set_id", "doc_id"), words, percent), "links")
     roots = connected_components(links).withColumnRenamed("node", "set_id")
 
-    grouped = lists.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    left = settle(propose_pairs(grouped, percent, across=True).join(tried, ["a", "b"], "left_anti").select("a", "b"), "open-pairs")
+    # lists compared in full without a possible pair are done
+    open_lists = lists.join(proposed.select("list_id").distinct(), "list_id", "left_semi")
+    grouped = open_lists.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    left = propose_pairs(grouped, percent, across=True).select("a", "b").distinct()
+    left = settle(left.join(tried, ["a", "b"], "left_anti"), "open-pairs")
     more = confirmed(left, docs, sets.select("set_id", "doc_id"), words, percent)
     roots = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
 
