@@ -37,6 +37,8 @@ SAMPLES = 12
 SAMPLE_SIZE = 2
 # Windows embedded at once
 BLOCK = 4096
+# Windows gathered from documents before they are embedded
+HELD = 1 << 16
 
 SCHEMA = "doc_id bigint, item_id bigint, first_word bigint, edits int, similarity double"
 
@@ -151,6 +153,19 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         benchmark = Benchmark.build(shared.value)
         anchors = benchmark.anchors
+
+        def leaks(ids: list[int], texts: list[np.ndarray], found: list[tuple[int, int, int]]) -> pd.DataFrame:
+            best: dict[tuple[int, int], tuple[int, int]] = {}
+            for text, item, first, edits in _confirmed(benchmark, texts, found):
+                best[text, item] = min(best.get((text, item), (edits, first)), (edits, first))
+            return pd.DataFrame(
+                [
+                    (ids[text], benchmark.ids[item], first, edits, 1 - edits / len(benchmark.items[item]))
+                    for (text, item), (edits, first) in best.items()
+                ],
+                columns=[f.split()[0] for f in SCHEMA.split(", ")],
+            )
+
         for batch in batches:
             ids, texts, found = [], [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
@@ -161,15 +176,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
                 found += [(len(ids), item, start) for item, start in seeds]
                 ids.append(doc_id)
                 texts.append(symbols(words))
-            best: dict[tuple[int, int], tuple[int, int]] = {}
-            for text, item, first, edits in _confirmed(benchmark, texts, found):
-                best[text, item] = min(best.get((text, item), (edits, first)), (edits, first))
-            yield pd.DataFrame(
-                [
-                    (ids[text], benchmark.ids[item], first, edits, 1 - edits / len(benchmark.items[item]))
-                    for (text, item), (edits, first) in best.items()
-                ],
-                columns=[f.split()[0] for f in SCHEMA.split(", ")],
-            )
+                if len(found) >= HELD:
+                    yield leaks(ids, texts, found)
+                    ids, texts, found = [], [], []
+            yield leaks(ids, texts, found)
 
     return docs.select("doc_id", "text").mapInPandas(search, SCHEMA)

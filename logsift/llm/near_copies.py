@@ -43,6 +43,8 @@ DEVIATIONS, FREQUENT_LEAST = 6, 20
 BUCKETS, COARSE = 256, 32
 # Pairs compared at once
 PAIRS = 100_000
+# Pairs whose histograms are held at once, and signatures gathered before they are handed on
+PAIRS_HELD, SIGNATURES_HELD = 8192, 100_000
 # Frequent elements are dealt into one group for this many elements of a set, pairs stay in a group
 GROUP_ELEMENTS = 32
 # First round: partners tried along each of a few orders of a list, and kept per set
@@ -166,7 +168,7 @@ def candidate_lists(docs: DataFrame, frequent: np.ndarray, words: int, percent:
     def sign(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         often, seen = np.unpackbits(shared.value).astype(bool), set()
         for batch in batches:
-            names, found = [], []
+            names, found, held = [], [], 0
             for text in batch["text"]:
                 elements = shingles(text, words)
                 name = set_id(elements)
@@ -174,6 +176,10 @@ def candidate_lists(docs: DataFrame, frequent: np.ndarray, words: int, percent:
                     seen.add(name)
                     found.append(signatures(elements, often[(elements & np.uint64(COUNTERS - 1)).astype(np.int64)], percent))
                     names.append(np.full(len(found[-1]), name, np.int64))
+                    held += len(found[-1])
+                if held >= SIGNATURES_HELD:
+                    yield pd.DataFrame({"signature": np.concatenate(found).view(np.int64), "set_id": np.concatenate(names)})
+                    names, found, held = [], [], 0
             if found:
                 yield pd.DataFrame({"signature": np.concatenate(found).view(np.int64), "set_id": np.concatenate(names)})
 
@@ -243,6 +249,13 @@ def _across(roots: np.ndarray, sizes: np.ndarray, histograms: np.ndarray) -> Ite
         yield np.full(len(j), i), j
 
 
+def _distances(histograms: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Sums of the absolute differences of rows i and j, in blocks that stay small in memory."""
+    blocks = (slice(at, at + PAIRS_HELD) for at in range(0, len(i), PAIRS_HELD))
+    sums = [np.abs(histograms[i[b]] - histograms[j[b]]).sum(axis=1, dtype=np.int64) for b in blocks]
+    return np.concatenate(sums) if sums else np.empty(0, np.int64)
+
+
 @cache
 def _corners(count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(count, 1)
@@ -262,7 +275,7 @@ def propose_pairs(lists: DataFrame, percent: int, across: bool) -> DataFrame:
         near = np.abs(sizes[i] - sizes[j]) <= most
         i, j, most = i[near], j[near], most[near]
         for histograms in (coarse, fine):
-            apart = np.abs(histograms[i] - histograms[j]).sum(axis=1)
+            apart = _distances(histograms, i, j)
             near = apart <= most
             i, j, most, apart = i[near], j[near], most[near], apart[near]
         found = pd.DataFrame(
