@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsift.functions.timewindow import Bound
 from logsift.operators import explore, profile, reports
@@ -31,6 +32,28 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_profile(spark, data_dir)
 
 
+def windowed_column_profile(
+    spark: SparkSession, data_dir: str, start: Bound = "2026-03-09T00:00", end: Bound = "2026-03-09T23:59"
+) -> DataFrame:
+    """Profile of every request column over the rows of one time window; a row for each column
+    even when the window is empty."""
+    rows = requests_in(spark, data_dir, start, end)
+    return profile.column_profile(rows, REQUEST_COLUMNS).select(
+        "column_name",
+        "total_count",
+        "null_count",
+        "cardinality",
+        F.col("samples").alias("sample_values"),
+        F.col("top_values").alias("most_common"),
+        "analysis_type",
+        "min_value",
+        "max_value",
+        "avg_length",
+        "value_kind",
+        "anomaly_score",
+    )
+
+
 def column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, rows without a value and exact distinct values of every column."""
     return profile.column_stats_quick(read_requests(spark, data_dir), REQUEST_COLUMNS, approx=False)

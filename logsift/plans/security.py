@@ -7,10 +7,16 @@ the tables registered as views, for the tests.
 
 from __future__ import annotations
 
+import os
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logsift.functions.timewindow import Bound, time_window
 from logsift.operators import abuse, anomalies
+from logsift.session import job_dir
 from logsift.sources.tables import read_requests
 
 
@@ -119,6 +125,55 @@ def windowed_top_threats(
     return abuse.top_threats(requests_in(spark, data_dir, start, end), limit)
 
 
+def daily_abuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four abuse detectors run separately for every UTC day."""
+    return abuse.daily_abuse(read_requests(spark, data_dir))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def flagged_addresses(
+    spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, out_dir: str | None = None
+) -> DataFrame:
+    """Case file per abusive address; all its requests in the window are written to
+    `out_dir`/evidence."""
+    target = out_dir or job_dir(spark, "flagged_addresses", uuid.uuid4().hex)
+    requests = requests_in(spark, data_dir, start, end)
+    caught = _written(abuse.flagged(requests), os.path.join(target, "flagged"))
+    theirs = requests.join(caught.select(F.col("ip").alias("remote_host")), "remote_host", "left_semi")
+    evidence = _written(theirs.select(*requests.columns), os.path.join(target, "evidence"))
+    return abuse.case_files(caught, evidence)
+
+
+def security_report_set(
+    spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None, out_dir: str | None = None
+) -> DataFrame:
+    """Security batch job: alerts, abuse patterns and their summaries of one window, each written
+    as a table under `out_dir`; returns the rows per report. Summaries are computed from the
+    written alerts and patterns, so each detector runs once."""
+    target = out_dir or job_dir(spark, "security_report_set", uuid.uuid4().hex)
+    requests = requests_in(spark, data_dir, start, end)
+    reports: dict[str, DataFrame] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        reports[name] = _written(df, os.path.join(target, name))
+        return reports[name]
+
+    alerts = write("alerts_ranked", anomalies.alerts_ranked(requests))
+    write("top_alerts", alerts.where("position <= 10"))
+    write("security_summary", anomalies.security_summary(alerts))
+    write("alerts_by_severity", anomalies.alerts_by_severity(alerts))
+    names = ("brute_force", "ddos", "scanning", "bots")
+    found = [write(name, df) for name, df in zip(names, abuse.detect(requests), strict=True)]
+    write("pattern_counts", abuse.count_patterns(found))
+    write("top_threats", abuse.rank_threats(found))
+    counts = [df.groupBy().count().select(F.lit(name).alias("report"), F.col("count").alias("row_count")) for name, df in reports.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 _PCT = "CAST(n AS DOUBLE) * 100.0 / total"
 
 ANOMALY_IP_SQL = f"""

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from logsift.functions.timewindow import Bound, time_window
-from logsift.operators import reports
+from logsift.operators import reports, visits
 from logsift.session import job_dir
 from logsift.sources.tables import read_requests
 
@@ -240,6 +240,17 @@ SELECT coalesce(nullif(regexp_extract(path, '\\.([a-zA-Z0-9]+)$', 1), ''), 'no_e
 FROM requests GROUP BY 1
 """
 
+
+def client_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Visits of each client address: a pause of more than `gap_minutes` starts a new one."""
+    return visits.client_sessions(read_requests(spark, data_dir), gap_minutes)
+
+
+def request_time_timeline(spark: SparkSession, data_dir: str, start: Bound = None, end: Bound = None) -> DataFrame:
+    """Response times per server and UTC hour with exact percentiles."""
+    return visits.request_time_timeline(requests_in(spark, data_dir, start, end))
+
+
 REPORT_SET = {
     "top_ips": lambda df: reports.top_ips(df, 10),
     "status_codes": reports.status_codes,
