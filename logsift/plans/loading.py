@@ -17,14 +17,23 @@ from __future__ import annotations
 import hashlib
 import logging
 import os
+import re
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from logsift.functions.timewindow import time_window
-from logsift.operators.parse import PARSED_FIELDS, LineFormat, compile_format, parse_lines
+from logsift.operators.parse import (
+    PARSED_FIELDS,
+    LineFormat,
+    compile_format,
+    is_blank,
+    looks_like_logformat,
+    parse_lines,
+)
 from logsift.schema import ACCESS_LOG, REQUESTS
 from logsift.session import job_dir
 from logsift.sources.tables import read_access_lines, read_log_files, read_log_formats, read_requests
@@ -222,6 +231,66 @@ def parse_preview(spark: SparkSession, data_dir: str, lines_per_file: int = 10)
     )
 
 
+# A line of the common log format without a logged-in user
+PLAIN_LINE = (
+    r'(?P<remote_host>\S+) - - \[(?P<timestamp>[^\]]+)\] "(?P<request_line>[^"]*)" (?P<status_code>\d+) (?P<response_size>\S+)'
+)
+
+
+def typed_format(text: str) -> LineFormat:
+    """A format typed by a user, named by its own text; ValueError when it is neither a valid
+    LogFormat string nor a valid regular expression with the required groups."""
+    if looks_like_logformat(text):
+        return compile_format(text, "logformat", text)
+    try:
+        re.compile(text)
+    except re.error as exc:
+        raise ValueError(f"not a line format: {text!r} ({exc})") from exc
+    return compile_format(text, "regex", text)
+
+
+def format_trial(
+    spark: SparkSession, data_dir: str, format_strings: Sequence[str] = (PLAIN_LINE,), out_dir: str | None = None
+) -> DataFrame:
+    """Try every known format and the typed `format_strings` on every file: per file and format
+    the lines tried (blank ones are not) and matched.
+
+    For the typed formats each tried line is written to `out_dir` with a matched flag, the client
+    address and the request line. The formats are a handful, so each line is parsed once per
+    format in one pass and counted before the shuffle.
+    """
+    typed = [typed_format(text) for text in dict.fromkeys(format_strings)]
+    known = compiled_formats(read_log_formats(spark, data_dir))
+    lines = distinct_lines(read_access_lines(spark, data_dir)).where(~is_blank(F.col("value")))
+
+    def tried(formats: list[LineFormat]) -> DataFrame:
+        return parse_lines(lines.withColumn("format_name", _each(formats)), formats)
+
+    if typed:
+        shown = tried(typed).select(
+            "source_file", "line_no", "format_name", "value", F.col("ok").alias("matched"), "remote_host", "request_line"
+        )
+        shown.write.parquet(out_dir or _run_dir(spark, "format_trial"))
+    counts = (
+        tried(known + typed)
+        .groupBy("source_file", "format_name")
+        .agg(F.count("*").alias("tried"), F.count_if("ok").alias("matched"))
+    )
+    files = read_log_files(spark, data_dir).select("source_file", F.col("format_name").alias("own"))
+    pairs = files.withColumn("format_name", _each(known + typed))
+    return pairs.join(counts, ["source_file", "format_name"], "left").select(
+        "source_file",
+        "format_name",
+        (F.col("own") == F.col("format_name")).alias("is_own"),
+        F.coalesce("tried", F.lit(0)).cast("long").alias("tried"),
+        F.coalesce("matched", F.lit(0)).cast("long").alias("matched"),
+    )
+
+
+def _each(formats: list[LineFormat]) -> Column:
+    return F.explode(F.array(*[F.lit(f.name) for f in formats]))
+
+
 def dedupe_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id.
 

@@ -61,7 +61,6 @@ def test_security_summary_of_empty_window(spark, sf_dir):
 def test_daily_alerts_equal_per_day_runs(spark, sf_dir):
     daily = security.daily_alerts(spark, sf_dir)
     day = daily.select("date").distinct().orderBy("date").first().date
-    start = f"{day.isoformat()}T00:00"
     # the daily run covers the whole day; compare on a day's window through the datetime form
     import datetime as dt
 
@@ -69,7 +68,6 @@ def test_daily_alerts_equal_per_day_runs(spark, sf_dir):
     hi = dt.datetime.combine(day, dt.time(23, 59, 59, 999999), tzinfo=dt.timezone.utc)
     one = security.alerts_ranked(spark, sf_dir, lo, hi).collect()
     got = daily.where(daily.date == day).drop("date").collect()
-    assert start
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, one), key=repr)
 
 
