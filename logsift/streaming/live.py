@@ -123,7 +123,7 @@ def latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def brute_force_windows(
     requests: DataFrame, window_hours: int = 1, lateness_hours: int = 48
 ) -> DataFrame:
-    """Requests and failures per (address, tumbling event-time window)."""
+    """Requests and failures per (address, tumbling event-time window), and its newest request."""
     span = f"{window_hours} hours"
     return (
         requests.withWatermark("timestamp", f"{lateness_hours} hours")
@@ -131,6 +131,7 @@ def brute_force_windows(
         .agg(
             F.count(F.lit(1)).alias("total"),
             F.count_if(F.col("status_code") >= 400).alias("errors"),
+            F.max("timestamp").alias("newest"),
         )
         .select(
             "remote_host",
@@ -138,10 +139,18 @@ def brute_force_windows(
             F.col("w.end").alias("window_end"),
             "total",
             "errors",
+            "newest",
         )
     )
 
 
+def closed_windows(windows: DataFrame, lateness_hours: int = 48) -> DataFrame:
+    """Windows that late rows can no longer change: those that ended at least `lateness_hours`
+    before the newest request of all windows."""
+    newest = windows.agg(F.max("newest")).scalar()
+    return windows.where(F.col("window_end") <= newest - F.make_interval(hours=F.lit(lateness_hours)))
+
+
 def gate_brute_force(windows: DataFrame, min_attempts: int = 50, error_threshold: float = 0.8) -> DataFrame:
     """Windows with at least `min_attempts` requests, `error_threshold` of them failed."""
     rate = F.col("errors") / F.col("total")

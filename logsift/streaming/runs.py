@@ -60,14 +60,18 @@ def stream_brute_force_windows(
     error_threshold: float = 0.8,
     lateness_hours: int = 48,
     work_dir: str | None = None,
+    closed_only: bool = False,
 ) -> DataFrame:
     """Password-guessing windows: per address and tumbling event-time window, kept when
-    busy enough and mostly failing."""
-    base = work_dir or _place(spark, "stream_brute_force_windows", data_dir, window_hours, lateness_hours)
+    busy enough and mostly failing. `closed_only` leaves out windows that late rows may still
+    change."""
+    base = work_dir or _place(spark, "password_guessing_windows", data_dir, window_hours, lateness_hours)
     requests = live.read_stream(spark, table_path(data_dir, "requests"), REQUESTS)
     counts = live.brute_force_windows(requests, window_hours, lateness_hours)
     _drain([live.start_updates(counts, os.path.join(base, "changes"), os.path.join(base, "_checkpoint"))])
     windows = live.latest(_changes(spark, counts, os.path.join(base, "changes")), ["remote_host", "window_start"])
+    if closed_only:
+        windows = live.closed_windows(windows, lateness_hours)
     return live.gate_brute_force(windows, min_attempts, error_threshold)
 
 

@@ -4,6 +4,7 @@ the same checkpoint neither loses nor repeats input."""
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from conftest import spark_rows
 from pyspark.sql import functions as F
@@ -132,3 +133,16 @@ def test_counters_survive_restarts_and_late_batches(spark, sf_dir, tmp_path):
 def test_stream_ingest_on_odd_rows_equals_batch(spark, odd_dir, tmp_path):
     got = runs.stream_ingest_lines(spark, odd_dir, work_dir=str(tmp_path / "w"))
     assert spark_rows(got) == spark_rows(loading.load_access_logs(spark, odd_dir))
+
+
+def test_closed_windows_end_before_the_lateness_allowance(spark, sf_dir, tmp_path):
+    work = str(tmp_path / "w")
+    every = runs.stream_brute_force_windows(spark, sf_dir, work_dir=work, min_attempts=1, error_threshold=0.0).collect()
+    # the second run goes on from the first one's checkpoint and finds nothing new
+    closed = runs.stream_brute_force_windows(
+        spark, sf_dir, work_dir=work, min_attempts=1, error_threshold=0.0, closed_only=True
+    ).collect()
+    newest = read_requests(spark, sf_dir).agg({"timestamp": "max"}).first()[0]
+    expected = {r for r in every if r.window_end <= newest - timedelta(hours=48)}
+    assert 0 < len(expected) < len(every)
+    assert set(closed) == expected
