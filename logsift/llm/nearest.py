@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, over balanced posting lists.
 
 Vectors are divided among lists, one per centroid. A vector near the boundary of several lists
-is stored in each of them. Centroids are searched by a greedy walk over their neighbour graph,
-held in memory; a query visits the lists whose centroid is not much farther than the nearest.
+is stored in each of them. A query visits the lists with the nearest centroids. How many depends
+on the table: for a bounded number of queries the true neighbours are found by comparing all
+vectors, and as many lists are visited as these queries need to reach a share `RECALL` of them.
 
 Centroids come from halving a sample of at most `SAMPLE_ROWS` vectors until the parts are
 equally small, so lists hold about equally many vectors. Every vector is listed. Lists are
@@ -18,7 +19,6 @@ than asked for returns them all.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -34,13 +34,15 @@ MAX_LISTS = 4_096
 # A vector is stored in lists whose centroid is at most this much farther than its nearest
 STORE_RATIO = 1.06
 STORE_LISTS = 4
-# A query visits lists whose centroid is at most this much farther than its nearest
-SEARCH_RATIO = 1.35
-# Neighbours per centroid in the graph, and centroids kept on the way
-DEGREE, BEAM = 16, 64
+# Share of the true neighbours to reach, and the queries it is measured on
+RECALL, PROBES = 0.95, 256
+# Lists that a query visits in any case
+LEAST_VISITS = 64
 # Rows of a list, and of the queries that visit it, compared by one task at a time
 BLOCK_ROWS, BLOCK_QUERIES = 8_192, 1_024
 
+FOUND = "query_id bigint, vec_id bigint, score double"
+
 
 def halve(sample: np.ndarray, lists: int, seed: int = 3) -> np.ndarray:
     """Centres of `lists` parts of about equal size, from halving the largest part each time."""
@@ -60,41 +62,11 @@ def halve(sample: np.ndarray, lists: int, seed: int = 3) -> np.ndarray:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-@dataclass
-class CentroidGraph:
-    """Centroids, each linked to its nearest ones and to a few far ones."""
-
-    centres: np.ndarray
-    links: np.ndarray
-
-    @classmethod
-    def build(cls, centres: np.ndarray, seed: int = 3) -> CentroidGraph:
-        count = len(centres)
-        near = np.argsort(-(centres @ centres.T), axis=1, kind="stable")[:, : min(DEGREE, count)]
-        far = np.random.default_rng(seed).integers(count, size=(count, 4))
-        return cls(centres, np.concatenate([near, far], axis=1))
-
-    def search(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Nearest centroids of unit vectors found by walking the graph, and their distances."""
-        count = len(self.centres)
-        width = min(BEAM, count)
-        rows = np.arange(len(vectors))[:, None]
-        # similarities of the centroids seen so far; the walk starts at centroids spread over all
-        seen = np.full((len(vectors), count), -np.inf)
-        start = np.unique(np.linspace(0, count - 1, width).astype(int))
-        seen[:, start] = vectors @ self.centres[start].T
-        expanded = np.zeros((len(vectors), count), bool)
-        while True:
-            best = np.argpartition(-seen, min(7, count - 1), axis=1)[:, :8]
-            fresh = ~expanded[rows, best] & np.isfinite(seen[rows, best])
-            active = np.flatnonzero(fresh.any(axis=1))
-            if not len(active):
-                break
-            expanded[rows, best] = True
-            nodes = self.links[best[active]].reshape(len(active), -1)
-            seen[active[:, None], nodes] = np.einsum("qd,qnd->qn", vectors[active], self.centres[nodes])
-        order = np.argsort(-seen, axis=1, kind="stable")[:, :width]
-        return order, np.sqrt(np.maximum(2 - 2 * seen[rows, order], 0))
+def nearest_lists(vectors: np.ndarray, centres: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The `most` centroids nearest to each of the unit `vectors`, nearest first, and their distances."""
+    near = vectors @ centres.T
+    order = np.argsort(-near, axis=1, kind="stable")[:, :most]
+    return order, np.sqrt(np.maximum(2 - 2 * np.take_along_axis(near, order, axis=1), 0))
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -116,20 +88,19 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _listed(vectors: DataFrame, graph: CentroidGraph, ratio: float, most: int) -> DataFrame:
-    """Each vector once per list whose centroid is within `ratio` of its nearest."""
-    shared = vectors.sparkSession.sparkContext.broadcast(graph)
+def _listed(vectors: DataFrame, centres: np.ndarray, most: int, ratio: float = np.inf) -> DataFrame:
+    """Each vector with its `most` nearest lists, of which the centroid is within `ratio` of the nearest."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def assign(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.iloc[at : at + 1024]
-                lists, distances = shared.value.search(_unit(_matrix(part["embedding"])))
-                chosen = distances[:, :most] <= ratio * distances[:, :1] + 1e-9
-                row, place = np.nonzero(chosen)
-                yield part.iloc[row].assign(list=lists[row, place])
+                lists, distances = nearest_lists(_unit(_matrix(part["embedding"])), shared.value, most)
+                limits = distances[:, 0] * ratio + 1e-9 if np.isfinite(ratio) else np.full(len(part), np.inf)
+                yield part.assign(lists=[own[far <= limit] for own, far, limit in zip(lists, distances, limits, strict=True)])
 
-    return vectors.mapInPandas(assign, "vec_id bigint, embedding array<double>, list int")
+    return vectors.mapInPandas(assign, "vec_id bigint, embedding array<double>, lists array<int>")
 
 
 def _compare(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -148,8 +119,41 @@ def _compare(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
             exact = np.einsum("ij,ij->i", stored[near], np.broadcast_to(vector, (len(near), len(vector))))
             exact /= sizes[near] * np.sqrt(vector @ vector)
             best = np.lexsort((ids[near], -exact))[:k]
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": exact[best]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            out.append((np.full(len(best), query_id), ids[near][best], exact[best]))
+    found = map(np.concatenate, zip(*out, strict=True)) if out else ([], [], [])
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """The `k` best rows of each query in `found` (query_id, vec_id, score), ranked."""
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def visits_needed(vectors: DataFrame, queries: DataFrame, stored: DataFrame, centres: np.ndarray, k: int) -> int:
+    """How many lists a query must visit to reach a share `RECALL` of its `k` true neighbours,
+    measured on up to `PROBES` of the `queries` against all `vectors`."""
+    # another order than that of the sample, whose vectors lie nearer to the centroids
+    probes = queries.orderBy(F.xxhash64("vec_id", F.lit(1))).limit(PROBES).toPandas().drop_duplicates("vec_id")
+    if probes.empty:
+        return 1
+    shared = vectors.sparkSession.sparkContext.broadcast(probes)
+
+    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _compare(shared.value, batch, k)
+
+    true = _best(vectors.mapInPandas(compare, FOUND), k)
+    listed = settle(true, "true-neighbours").join(stored.select("vec_id", "list"), "vec_id").select("query_id", "vec_id", "list")
+    listed = listed.distinct().toPandas()  # at most PROBES * k * STORE_LISTS rows, but for repeated ids
+    if listed.empty:
+        return 1
+    order, _ = nearest_lists(_unit(_matrix(probes["embedding"])), centres, len(centres))
+    row = pd.Index(probes["vec_id"]).get_indexer(listed["query_id"])
+    listed["visits"] = np.argsort(order, axis=1)[row, listed["list"]] + 1
+    needed = np.sort(listed.groupby(["query_id", "vec_id"])["visits"].min().to_numpy())
+    return int(needed[int(np.ceil(RECALL * len(needed))) - 1])
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -159,10 +163,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     sample = vectors.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas()
     lists = int(np.clip(total // LIST_ROWS, 1, MAX_LISTS))
     centres = halve(_unit(_matrix(sample["embedding"])), lists) if total else np.ones((1, 1))
-    graph = CentroidGraph.build(centres)
 
-    stored = settle(_listed(vectors, graph, STORE_RATIO, STORE_LISTS), "posting-lists")
-    asked = settle(_listed(vectors.where(is_query), graph, SEARCH_RATIO, BEAM), "list-visits")
+    def by_list(listed: DataFrame) -> DataFrame:
+        return listed.select("vec_id", "embedding", F.explode("lists").alias("list"))
+
+    stored = by_list(settle(_listed(vectors, centres, STORE_LISTS, STORE_RATIO), "posting-lists"))
+    queries = vectors.where(is_query)
+    # a few lists are visited whole anyway
+    visits = LEAST_VISITS if len(centres) <= LEAST_VISITS else visits_needed(vectors, queries, stored, centres, k)
+    asked = by_list(settle(_listed(queries, centres, max(visits, LEAST_VISITS)), "list-visits"))
     # one row per list: how many blocks its rows and its queries are dealt into
     blocks = (
         stored.groupBy("list")
@@ -181,9 +190,6 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
         dealt(asked, "query_blocks", "row_blocks")
         .groupBy(*keys)
         .cogroup(dealt(stored, "row_blocks", "query_blocks").groupBy(*keys))
-        .applyInPandas(lambda q, r: _compare(q, r, k), "query_id bigint, vec_id bigint, score double")
-        .groupBy("query_id", "vec_id")
-        .agg(F.max("score").alias("score"))
+        .applyInPandas(lambda q, r: _compare(q, r, k), FOUND)
     )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return _best(found, k)

@@ -183,6 +183,17 @@ def test_nearest_vectors_match_brute_force(spark):
         assert [r["vec_id"] for r in sorted((r for r in got if r["query_id"] == query), key=lambda r: r["rank"])] == best
 
 
+def test_nearest_vectors_are_found_among_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_ROWS", 10)
+    vectors = np.random.default_rng(6).normal(size=(6000, 32))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = {(r["query_id"], r["vec_id"]) for r in nearest.nearest_neighbours(df, F.col("vec_id") % 20 == 0, 5).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = np.argsort(-(unit[::20] @ unit.T), axis=1)[:, 1:6]
+    true = {(20 * row, int(i)) for row, ids in enumerate(near) for i in ids}
+    assert len(got & true) >= 0.9 * len(true)
+
+
 def test_empty_tables(spark):
     docs = docs_of(spark, ["x"]).limit(0)
     assert near_copies.near_copy_groups(docs).count() == 0
