@@ -1,11 +1,11 @@
 """Main text of web pages, with each site's own template removed.
 
 Pages are parsed into elements. An element's subtree is hashed from its tags and text, and
-Spark counts on how many pages of a host each subtree occurs. Subtrees on a large share of a
-host's pages are its template (menus, notices, link lists) and are deleted; so are elements
-whose tag or class says that they are not the article. Where a page marks its article or main
-part, only that part is read, and its paragraphs are never taken for a template, since sites
-repeat articles too.
+Spark counts on how many different pages of a host each subtree occurs; copies of a page count
+once. Subtrees on a large share of a host's pages are its template (menus, notices, link lists)
+and are deleted; so are elements whose tag or class says that they are not the article. Where a
+page marks its article or main part, only that part is read, and nothing in it is taken for a
+template, since sites repeat articles too.
 
 Defined results: a null or empty page has an empty text; pages without a host (null or
 malformed address) have no template; broken markup is read as far as it goes; repeated rows
@@ -49,8 +49,6 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
     "samp small span strike strong sub sup time tt u var wbr".split()
 )
-# Text elements of an article, kept even when many pages of a site repeat them
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li blockquote pre figcaption td th dd dt body html article main".split()) | INLINE
 # A new element of these kinds ends an open paragraph
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr "
@@ -169,7 +167,7 @@ class PageReader:
             hashed = xxhash.xxh3_64_intdigest("\0".join(element.digest).encode("utf-8", "surrogatepass")) - (1 << 63)
             if parent:
                 parent.digest.append(str(hashed))
-            if not element.holds_main and not (element.in_main and element.tag in PROSE):
+            if not element.holds_main and not element.in_main and element.tag not in ("html", "body"):
                 self.subtrees.append((hashed, element.start, len(self.parts)))
         if element.is_main and not element.in_main:
             self.mains.append((element.start, len(self.parts)))
@@ -212,10 +210,12 @@ def site_templates(parsed: DataFrame, share: float = TEMPLATE_SHARE, least: int
     A host's list is short: its pages hold few subtrees each, and one in the list takes a
     `share` of them.
     """
-    known = parsed.where("host <> ''")
+    content = F.xxhash64("text").alias("content")
+    hashes = F.array_distinct("subtrees.hash").alias("hashes")
+    known = parsed.where("host <> ''").select("host", content, hashes).dropDuplicates(["host", "content"])
     totals = known.groupBy("host").agg(F.count("*").alias("all_pages"))
     return (
-        known.select("host", F.explode(F.array_distinct("subtrees.hash")).alias("subtree"))
+        known.select("host", F.explode("hashes").alias("subtree"))
         .groupBy("host", "subtree")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= least)

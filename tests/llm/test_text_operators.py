@@ -142,6 +142,18 @@ def test_main_text_drops_templates_and_noise(spark):
     assert (rows[20], rows[21], rows[22], rows[23]) == ("A B", "", "a < b <", "")
 
 
+def texts_of(spark, pages):
+    df = spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id bigint, url string, html string")
+    return [r["text"] for r in main_text.extract_main_text(df).orderBy("page_id").collect()]
+
+
+def test_repeated_articles_are_no_template(spark):
+    copy = "<body><div><p>A story</p></div><section>told twice</section></body>"
+    marked = "<body><article><div>Shared verse</div><ul><li>point</ul><p>Own {}</p></article></body>"
+    pages = [("http://h.example/a", copy)] * 9 + [("http://h.example/b", marked.format(i)) for i in range(9)]
+    assert texts_of(spark, pages) == ["A story told twice"] * 9 + [f"Shared verse point Own {i}" for i in range(9)]
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(1)
     sounds = {"aa": "the of and ing tion", "bb": "der und sch keit ung", "cc": "que les eau oir ment"}
