@@ -36,7 +36,7 @@ DROPPED = frozenset(
     "head script style noscript template iframe object svg canvas nav header footer aside form "
     "button select textarea dialog menu".split()
 )
-# Words of a class, id or role that mark what is not the article
+# Words that name what is not the article, as a class, id or role
 NOISE = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner "
     "nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar widget "
@@ -44,6 +44,7 @@ NOISE = frozenset(
     "comment comments disqus respond reply replies share sharing social related recommended "
     "pagination pager toolbar complementary contentinfo".split()
 )
+MAIN = frozenset(["main"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
@@ -56,10 +57,13 @@ ENDS_PARAGRAPH = frozenset(
 )
 # Elements whose content is text without markup, up to their end tag
 RAW = frozenset("script style textarea title xmp iframe noembed noframes noscript template".split())
+# Words that may stand beside these in a name (`site-footer`, `comments-area`). Others change what it
+# says: `no-sidebar`, `has-banner` and `category-social` describe the article
+PLAIN = frozenset("area bar block box container inner item items link links list main outer page section site wrap wrapper".split())
 # Parts of a page whose articles are not the page's own
 FOREIGN = frozenset("comment comments disqus reply replies sidebar widget related recommended".split())
 
-_NAMES = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"[a-z]+")
 # A comment, a declaration, or a tag (1: slash, 2: name, 3: attributes, where quotes may hold `>`)
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+(?:>|\Z)"""
@@ -71,6 +75,11 @@ _ATTRIBUTE = re.compile(r"""(?:^|[\s"'/])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'(
 Subtree = tuple[int, int, int]  # hash, first character, end
 
 
+def _named(names: list[set[str]], words: frozenset[str], beside: frozenset[str] = PLAIN) -> bool:
+    """Whether one of the `names` consists of some of the `words` and words that may stand beside them."""
+    return any(not words.isdisjoint(name) and name <= words | beside for name in names)
+
+
 class _Element:
     __slots__ = ("tag", "start", "noise", "is_main", "holds_main", "foreign", "in_main", "digest", "first_subtree")
 
@@ -124,18 +133,23 @@ class PageReader:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in ENDS_PARAGRAPH and self._stack and self._stack[-1].tag == "p":
             self._end(self._stack.pop())
-        names = ()
+        names = []
         if attributes and "=" in attributes:
-            names = _NAMES.findall(" ".join(a or b or c for a, b, c in _ATTRIBUTE.findall(attributes)).lower())
+            whole = " ".join(a or b or c for a, b, c in _ATTRIBUTE.findall(attributes)).lower().split()
+            names = [set(_WORDS.findall(name)) for name in whole]
         element = _Element()
         element.tag, element.start, element.digest = tag, len(self.parts), [tag]
         element.first_subtree = len(self.subtrees)
         if tag in ("html", "body"):
-            names = ()  # their classes describe the layout
-        element.noise = tag in DROPPED or not NOISE.isdisjoint(names)
-        element.foreign = not FOREIGN.isdisjoint(names)
+            names = []  # their classes describe the layout
+        marked = tag in ("article", "main")
+        # the class of an article may name its topic, so it is dropped only as part of something foreign
+        element.noise = tag in DROPPED or (_named(names, NOISE) and not (marked and not self._foreign))
+        # an article called a comment is read where the page marks no other
+        element.foreign = tag != "main" and _named(names, FOREIGN)
         element.in_main = self._in_main > 0
-        element.is_main = not element.noise and not self._foreign and (tag in ("article", "main") or "main" in names)
+        own = not element.noise and not element.foreign and not self._foreign
+        element.is_main = own and (marked or _named(names, MAIN, PLAIN | {"content"}))
         element.holds_main = element.is_main
         self._in_main += element.is_main
         self._foreign += element.foreign

@@ -154,6 +154,20 @@ def test_repeated_articles_are_no_template(spark):
     assert texts_of(spark, pages) == ["A story told twice"] * 9 + [f"Shared verse point Own {i}" for i in range(9)]
 
 
+def test_class_names_are_read_whole(spark):
+    kept = [
+        "<article class='post category-social'>Text</article>",
+        "<main class='no-sidebar'>Text</main>",
+        "<article class='has-banner'>Text</article>",
+        "<article class='post comment'>Text</article>",
+        "<div class='content-sidebar'>Text</div>",
+        "<div class='main-nav'>n</div><div id='main-content'>Text</div><article class='comment'>c</article>",
+        "<p>Text</p><div class='cookie-banner'>c</div><div class='site-footer'>f</div>",
+        "<article>Text</article><div class='comments-area'><article class='social'>c</article></div>",
+    ]
+    assert texts_of(spark, [(None, page) for page in kept]) == ["Text"] * len(kept)
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(1)
     sounds = {"aa": "the of and ing tion", "bb": "der und sch keit ung", "cc": "que les eau oir ment"}
