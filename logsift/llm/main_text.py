@@ -2,10 +2,11 @@
 
 Pages are parsed into elements. An element's subtree is hashed from its tags and text, and
 Spark counts on how many different pages of a host each subtree occurs; copies of a page count
-once. Subtrees on a large share of a host's pages are its template (menus, notices, link lists)
-and are deleted; so are elements whose tag or class says that they are not the article. Where a
-page marks its article or main part, only that part is read, and nothing in it is taken for a
-template, since sites repeat articles too.
+once. Subtrees on a large share of the pages of a host, or of one of its sections (the first
+folder of the path), are its template (menus, notices, link lists) and are deleted; so are
+elements whose tag or class says that they are not the article. Where a page marks its article
+or main part, only that part is read, and nothing in it is taken for a template, since sites
+repeat articles too.
 
 Defined results: a null or empty page has an empty text; pages without a host (null or
 malformed address) have no template; broken markup is read as far as it goes; repeated rows
@@ -27,9 +28,11 @@ from pyspark.sql import functions as F
 
 from logsift.llm.work import settle
 
-# A subtree is a site's template from this share of the host's pages on, and this many pages
+# A subtree is a template from this share of the pages of a host or section on, and this many pages
 TEMPLATE_SHARE = 0.3
 TEMPLATE_PAGES = 5
+# Stands for all sections of a host; no folder has this name
+WHOLE = "/"
 
 # Elements that never hold article text
 DROPPED = frozenset(
@@ -218,24 +221,39 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", host.alias("host"), "html").mapInPandas(parse, PARSED)
 
 
+def _section() -> Column:
+    """The first folder in a page's path; empty for pages outside of folders."""
+    return F.regexp_extract("url", r"^[^:/?#]+://[^/?#]+/([^/?#]+)/", 1).alias("section")
+
+
 def site_templates(parsed: DataFrame, share: float = TEMPLATE_SHARE, least: int = TEMPLATE_PAGES) -> DataFrame:
-    """(host, template): hashes of the subtrees that make up each host's template.
+    """(host, section, template): hashes of the subtrees that make up the template of each section,
+    with those of the whole host.
 
-    A host's list is short: its pages hold few subtrees each, and one in the list takes a
-    `share` of them.
+    A list is short: pages hold few subtrees each, and one in the list takes a `share` of them.
     """
     content = F.xxhash64("text").alias("content")
     hashes = F.array_distinct("subtrees.hash").alias("hashes")
-    known = parsed.where("host <> ''").select("host", content, hashes).dropDuplicates(["host", "content"])
-    totals = known.groupBy("host").agg(F.count("*").alias("all_pages"))
-    return (
-        known.select("host", F.explode("hashes").alias("subtree"))
-        .groupBy("host", "subtree")
+    sections = F.explode(F.array(F.lit(WHOLE), _section())).alias("section")
+    known = parsed.where("host <> ''").select("host", sections, content, hashes).dropDuplicates(["host", "section", "content"])
+    totals = settle(known.groupBy("host", "section").agg(F.count("*").alias("all_pages")), "page-counts")
+    found = (
+        known.select("host", "section", F.explode("hashes").alias("subtree"))
+        .groupBy("host", "section", "subtree")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= least)
-        .join(totals, "host")
+        .join(totals, ["host", "section"])
         .where(F.col("pages") >= share * F.col("all_pages"))
-        .groupBy("host")
+        .select("host", "section", "subtree")
+    )
+    found = settle(found, "recurring-parts")
+    shared = found.where(F.col("section") == WHOLE).select("host", "subtree")
+    return (
+        totals.where(F.col("section") != WHOLE)
+        .join(shared, "host")
+        .select("host", "section", "subtree")
+        .union(found.where(F.col("section") != WHOLE))
+        .groupBy("host", "section")
         .agg(F.collect_set("subtree").alias("template"))
     )
 
@@ -263,6 +281,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.transform(found, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["end"].alias("end")))
     )
     text = F.when(F.size(found) > 0, _without(F.col("text"), cuts)).otherwise(F.col("text"))
-    return parsed.join(templates, "host", "left").select(
+    return parsed.withColumn("section", _section()).join(templates, ["host", "section"], "left").select(
         "page_id", "url", F.trim(F.regexp_replace(text, r"(?U)[\s\x1C-\x1F]+", " ")).alias("text")
     )

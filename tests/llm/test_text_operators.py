@@ -168,6 +168,13 @@ def test_class_names_are_read_whole(spark):
     assert texts_of(spark, [(None, page) for page in kept]) == ["Text"] * len(kept)
 
 
+def test_templates_of_a_section(spark):
+    page = "<body><div>Links of part {0}</div><div>Imprint</div><p>Own {0} {1}</p></body>"
+    places = [(part, i) for part in range(5) for i in range(6)]
+    pages = [(f"http://h.example/{part}/{i}", page.format(part, i)) for part, i in places]
+    assert texts_of(spark, pages) == [f"Own {part} {i}" for part, i in places]
+
+
 def test_languages_on_held_out_texts(spark):
     rng = random.Random(1)
     sounds = {"aa": "the of and ing tion", "bb": "der und sch keit ung", "cc": "que les eau oir ment"}
