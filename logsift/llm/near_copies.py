@@ -11,7 +11,8 @@ ordered by class, rare before frequent, and within a class by hash:
 Sets that share a signature are compared by small histograms first, which rule out most pairs
 without doubt, and then by their n-grams. Only groups matter in the end, so a first round checks
 the most promising partners of each set, and a second one only what could still join two groups.
-Equal sets count as one throughout.
+Equal sets count as one throughout. Long lists of sets, and the many partners of one set, are dealt
+into blocks, so that no task holds more than a few blocks.
 
 Frequencies come from an array of counters that all n-grams of all documents are hashed into; a
 wrong class costs time, never a link.
@@ -49,6 +50,8 @@ PAIRS_HELD, SIGNATURES_HELD = 8192, 100_000
 GROUP_ELEMENTS = 32
 # First round: partners tried along each of a few orders of a list, and kept per set
 ORDERS, REACH, PARTNERS = 3, 12, 2
+# Sets of a list, and texts compared with one set, that form a block
+LIST_SETS, PARTNER_TEXTS = 4096, 1000
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 
@@ -162,7 +165,9 @@ def frequent_counters(measured: DataFrame) -> np.ndarray:
 
 
 def candidate_lists(docs: DataFrame, frequent: np.ndarray, words: int, percent: int) -> DataFrame:
-    """(list_id, set_id): sets that share a signature. Signatures shared by the same sets give one list."""
+    """(list_id, set_id): sets that share a signature. Signatures shared by the same sets give one list.
+    Lists of more than LIST_SETS sets have odd ids, the others even ones."""
+    most = LIST_SETS
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent))
 
     def sign(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,7 +206,7 @@ def candidate_lists(docs: DataFrame, frequent: np.ndarray, words: int, percent:
             lists, members = [], []
             for start, size in zip(starts[sizes > 1].tolist(), sizes[sizes > 1].tolist(), strict=True):
                 sets = rows[start : start + size, 1]
-                name = xxhash.xxh3_64_intdigest(sets.tobytes()) - (1 << 63)
+                name = (xxhash.xxh3_64_intdigest(sets.tobytes()) - (1 << 63)) & ~1 | (size > most)
                 if name not in known:
                     known.add(name)
                     lists.append(np.full(size, name))
@@ -317,6 +322,35 @@ def propose_pairs(lists: DataFrame, percent: int, across: bool) -> DataFrame:
     return columns.mapInPandas(propose, "list_id bigint, a bigint, b bigint, apart bigint")
 
 
+def promising_blocks(long: DataFrame) -> DataFrame:
+    """Long lists dealt into blocks, as lists of their own. Each set is in two blocks dealt by
+    different hashes, so that the links found within blocks connect the blocks as well."""
+    counts = settle(long.groupBy("list_id").agg(F.ceil(F.count("*") / LIST_SETS).alias("blocks")), "long-list-blocks")
+    places = [F.struct(F.lit(n).alias("deal"), F.pmod(F.xxhash64("set_id", F.lit(n)), "blocks").alias("block")) for n in (1, 2)]
+    dealt = long.join(counts, "list_id").withColumn("place", F.explode(F.array(*places)))
+    return dealt.withColumn("list_id", F.xxhash64("list_id", "place.deal", "place.block")).select(long.columns)
+
+
+def open_blocks(long: DataFrame) -> DataFrame:
+    """Long lists with the `root` of each set as pairs of blocks, as lists of their own, in which all
+    sets of different groups meet. Sets of a list's largest group need not meet each other."""
+    long = settle(long, "long-lists")
+    groups = long.groupBy("list_id", "root").agg(F.count("*").alias("sets"))
+    # blocks of the sets outside of the largest group come first
+    counts = groups.groupBy("list_id").agg(
+        F.max_by("root", F.struct("sets", "root")).alias("largest"),
+        F.ceil((F.sum("sets") - F.max("sets")) / LIST_SETS).alias("outer"),
+        F.ceil(F.max("sets") / LIST_SETS).alias("inner"),
+    )
+    dealt = long.join(settle(counts.where("outer > 0"), "open-list-blocks"), "list_id")
+    outside, at = F.col("root") != F.col("largest"), F.xxhash64("set_id")
+    block = F.when(outside, F.pmod(at, "outer")).otherwise(F.col("outer") + F.pmod(at, "inner"))
+    others = F.sequence(F.lit(0).cast("bigint"), F.when(outside, F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1)
+    pairs = dealt.withColumn("block", block).withColumn("other", F.explode(others)).where("block <> other")
+    name = F.xxhash64("list_id", F.least("block", "other"), F.greatest("block", "other"))
+    return pairs.withColumn("list_id", name).select(long.columns)
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """The `pairs` (a, b) of sets that are similar, by their n-grams."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
@@ -328,9 +362,12 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, pe
         good = [are_similar(own, shingles(t, words), percent) for t in others["other"]]
         return pd.DataFrame({"u": key[0], "v": others["b"][good]})
 
-    first = texts.toDF("a", "text").join(pairs.select("a").distinct(), "a", "left_semi")
-    second = pairs.select("a", "b").join(texts.toDF("b", "other"), "b").toDF("b", "a", "other")
-    return first.groupBy("a").cogroup(second.groupBy("a")).applyInPandas(compare, "u bigint, v bigint")
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNER_TEXTS).alias("parts")).where("parts > 1")
+    part = F.coalesce(F.pmod(F.xxhash64("b"), "parts"), F.lit(0)).alias("part")
+    dealt = pairs.join(settle(parts, "crowded-sets"), "a", "left").select("a", "b", part)
+    first = texts.toDF("a", "text").join(dealt.select("a", "part").distinct(), "a").toDF("a", "text", "part")
+    second = dealt.join(texts.toDF("b", "other"), "b")
+    return first.groupBy("a", "part").cogroup(second.groupBy("a", "part")).applyInPandas(compare, "u bigint, v bigint")
 
 
 def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR) -> DataFrame:
@@ -344,16 +381,22 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR
     lists = candidate_lists(docs, frequent_counters(measured), words, percent)
     lists = settle(lists.join(sets.drop("doc_id"), "set_id"), "candidate-lists")
 
-    proposed = settle(propose_pairs(lists.withColumn("root", F.col("set_id")), percent, across=False), "proposed-pairs")
+    short, long = lists.where("list_id % 2 = 0"), lists.where("list_id % 2 <> 0")
+
+    tried_lists = short.union(promising_blocks(long).select(short.columns)).withColumn("root", F.col("set_id"))
+    proposed = settle(propose_pairs(tried_lists, percent, across=False), "proposed-pairs")
     pairs = proposed.where("a is not null").select("a", "b", "apart").distinct()
     rank = F.row_number().over(Window.partitionBy("a").orderBy("apart", "b"))
     tried = settle(pairs.withColumn("rank", rank).where(F.col("rank") <= PARTNERS).select("a", "b"), "promising-pairs")
     links = settle(confirmed(tried, docs, sets.select("set_id", "doc_id"), words, percent), "links")
     roots = connected_components(links).withColumnRenamed("node", "set_id")
 
-    # lists compared in full without a possible pair are done
-    open_lists = lists.join(proposed.select("list_id").distinct(), "list_id", "left_semi")
-    grouped = open_lists.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    def with_roots(sets: DataFrame) -> DataFrame:
+        return sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+
+    # short lists compared in full without a possible pair are done
+    open_lists = with_roots(short.join(proposed.select("list_id").distinct(), "list_id", "left_semi"))
+    grouped = open_lists.unionByName(open_blocks(with_roots(long)))
     left = propose_pairs(grouped, percent, across=True).select("a", "b").distinct()
     left = settle(left.join(tried, ["a", "b"], "left_anti"), "open-pairs")
     more = confirmed(left, docs, sets.select("set_id", "doc_id"), words, percent)

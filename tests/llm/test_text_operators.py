@@ -131,6 +131,30 @@ def test_near_copy_groups_match_all_pairs(spark, words, percent):
     assert [r["n_shingles"] for r in rows] == [len(s) for s in sets]
 
 
+def test_near_copies_in_long_lists_are_dealt_into_blocks(spark, monkeypatch):
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for _ in range(150):
+        copy = list(base)
+        for _ in range(rng.randrange(7)):
+            copy[rng.randrange(60, 120)] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    docs = docs_of(spark, texts)
+    whole = near_copies.near_copy_groups(docs).orderBy("doc_id").collect()
+    propose, longest = near_copies.propose_pairs, []
+
+    def watched(lists, *how, **more):
+        longest.append(lists.groupBy("list_id").count().agg(F.max("count")).first()[0] or 0)
+        return propose(lists, *how, **more)
+
+    monkeypatch.setattr(near_copies, "propose_pairs", watched)
+    monkeypatch.setattr(near_copies, "LIST_SETS", 20, raising=False)
+    monkeypatch.setattr(near_copies, "PARTNER_TEXTS", 2, raising=False)
+    assert near_copies.near_copy_groups(docs).orderBy("doc_id").collect() == whole
+    assert max(longest) < 80
+
+
 def test_main_text_drops_templates_and_noise(spark):
     page = "<body class='has-sidebar'><div id=top>Shared links here</div><div><p>Own {0}<b>b</b>old &amp; x<br>end</div><form>f</form></body>"
     pages = [(i, f"http://h.example/{i}", page.format(i)) for i in range(8)]
