@@ -18,7 +18,8 @@ Frequencies come from an array of counters that all n-grams of all documents are
 wrong class costs time, never a link.
 
 Defined results: a null or empty text has an empty set and no links; a text with fewer words than
-an n-gram has one element; repeated rows each keep their row.
+an n-gram has one element; repeated rows each keep their row; rows that share an id, or have none,
+are compared by their own texts.
 """
 
 from __future__ import annotations
@@ -122,14 +123,14 @@ def signatures(elements: np.ndarray, frequent: np.ndarray, percent: int = SIMILA
 
 
 def measure_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its set's name, size and histogram; also the task's frequency counters, as
+    """Per document its text's hash and its set's name, size and histogram; also the task's frequency counters, as
     rows without a document whose `part` is set."""
 
     def measure(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             rows, slots = [], []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for doc_id, text, text_hash in zip(batch["doc_id"], batch["text"], batch["text_hash"], strict=True):
                 elements = shingles(text, words)
                 slots.append((elements & np.uint64(COUNTERS - 1)).astype(np.int32))
                 if len(slots) == 1000:
@@ -137,17 +138,18 @@ def measure_sets(docs: DataFrame, words: int) -> DataFrame:
                     slots = []
                 histogram = np.bincount((elements >> np.uint64(56)).astype(np.int64), minlength=BUCKETS)
                 data = np.minimum(histogram, 255).astype(np.uint8).tobytes()
-                rows.append((doc_id, set_id(elements), len(elements), data, -1))
+                rows.append((doc_id, text_hash, set_id(elements), len(elements), data, -1))
             if slots:
                 counts += np.bincount(np.concatenate(slots), minlength=COUNTERS).astype(np.uint32)
-            yield pd.DataFrame(rows, columns=["doc_id", "set_id", "size", "data", "part"])
+            yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "set_id", "size", "data", "part"])
         parts = counts.reshape(PARTS, -1)
         used = np.flatnonzero(parts.any(axis=1))
         yield pd.DataFrame(
-            {"doc_id": None, "set_id": None, "size": None, "data": [parts[p].tobytes() for p in used], "part": used}
-        ).astype({"doc_id": "Int64", "set_id": "Int64", "size": "Int32"})
+            {"doc_id": None, "text_hash": None, "set_id": None, "size": None, "data": [parts[p].tobytes() for p in used], "part": used}
+        ).astype({"doc_id": "Int64", "text_hash": "Int64", "set_id": "Int64", "size": "Int32"})
 
-    return docs.select("doc_id", "text").mapInPandas(measure, "doc_id bigint, set_id bigint, size int, data binary, part int")
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return hashed.mapInPandas(measure, "doc_id bigint, text_hash bigint, set_id bigint, size int, data binary, part int")
 
 
 def frequent_counters(measured: DataFrame) -> np.ndarray:
@@ -354,8 +356,11 @@ def open_blocks(long: DataFrame) -> DataFrame:
 def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """The `pairs` (a, b) of sets that are similar, by their n-grams."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
-    wanted = settle(wanted.select("set_id", "doc_id"), "compared-sets")
-    texts = settle(docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["set_id"]).select("set_id", "text"), "compared-texts")
+    wanted = settle(wanted.select("set_id", F.col("doc_id").alias("id"), "text_hash"), "compared-sets")
+    # an id may be missing or stand for several texts
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash"))
+    texts = docs.select("doc_id", "text").join(wanted, same).dropDuplicates(["set_id"])
+    texts = settle(texts.select("set_id", "text"), "compared-texts")
 
     def compare(key: tuple, one: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
         own = shingles(one["text"].iloc[0], words)
@@ -374,12 +379,15 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR
     """`doc_id, n_shingles, component_id` for each row of `docs` (doc_id, text): the smallest doc_id
     that a chain of similar documents leads to."""
     measured = settle(measure_sets(docs, words), "shingle-sets")
-    rows = measured.where("part = -1").select("doc_id", "set_id", "size", F.col("data").alias("histogram"))
+    rows = measured.where("part = -1").select("doc_id", "text_hash", "set_id", "size", F.col("data").alias("histogram"))
     sets = rows.where("size > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("histogram").alias("histogram")
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("row"),
+        F.first("size").alias("size"),
+        F.first("histogram").alias("histogram"),
     )
+    sets = sets.select("set_id", "row.doc_id", "row.text_hash", "size", "histogram")
     lists = candidate_lists(docs, frequent_counters(measured), words, percent)
-    lists = settle(lists.join(sets.drop("doc_id"), "set_id"), "candidate-lists")
+    lists = settle(lists.join(sets.drop("doc_id", "text_hash"), "set_id"), "candidate-lists")
 
     short, long = lists.where("list_id % 2 = 0"), lists.where("list_id % 2 <> 0")
 
@@ -388,7 +396,7 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR
     pairs = proposed.where("a is not null").select("a", "b", "apart").distinct()
     rank = F.row_number().over(Window.partitionBy("a").orderBy("apart", "b"))
     tried = settle(pairs.withColumn("rank", rank).where(F.col("rank") <= PARTNERS).select("a", "b"), "promising-pairs")
-    links = settle(confirmed(tried, docs, sets.select("set_id", "doc_id"), words, percent), "links")
+    links = settle(confirmed(tried, docs, sets.select("set_id", "doc_id", "text_hash"), words, percent), "links")
     roots = connected_components(links).withColumnRenamed("node", "set_id")
 
     def with_roots(sets: DataFrame) -> DataFrame:
@@ -399,7 +407,7 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR
     grouped = open_lists.unionByName(open_blocks(with_roots(long)))
     left = propose_pairs(grouped, percent, across=True).select("a", "b").distinct()
     left = settle(left.join(tried, ["a", "b"], "left_anti"), "open-pairs")
-    more = confirmed(left, docs, sets.select("set_id", "doc_id"), words, percent)
+    more = confirmed(left, docs, sets.select("set_id", "doc_id", "text_hash"), words, percent)
     roots = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
 
     named = sets.select("set_id", "doc_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

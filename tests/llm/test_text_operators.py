@@ -131,6 +131,17 @@ def test_near_copy_groups_match_all_pairs(spark, words, percent):
     assert [r["n_shingles"] for r in rows] == [len(s) for s in sets]
 
 
+def test_near_copies_under_repeated_or_missing_ids(spark):
+    first, second, third = ([f"{name}{i}" for i in range(80)] for name in "abc")
+    texts = [(7, first), (7, second), (8, [*first, "end"]), (9, [*second, "end"]), (None, third), (None, [*third, "end"])]
+    df = spark.createDataFrame([(i, " ".join(words)) for i, words in texts], "doc_id bigint, text string")
+    groups = near_copies.near_copy_groups(df).where("doc_id > 7").collect()
+    assert {r["doc_id"]: r["component_id"] for r in groups} == {8: 7, 9: 7}
+    sets = near_copies.measure_sets(df, 3).where("part = -1 and doc_id is null")
+    pair = sets.agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"))
+    assert near_copies.confirmed(pair, df, sets, 3, 90).count() == 1
+
+
 def test_near_copies_in_long_lists_are_dealt_into_blocks(spark, monkeypatch):
     rng = random.Random(9)
     base = [f"w{i}" for i in range(120)]
