@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsift.llm import archives, language, licences, main_text, near_copies, nearest, packing, personal_data, toxicity
+from logsift.llm import archives, code_length, language, licences, main_text, near_copies, nearest, packing, personal_data
+from logsift.llm import phrases, source_divergence, toxicity
 from logsift.llm import benchmark_leaks as leaks
 from logsift.llm.work import new_folder
 from logsift.sources.tables import read_table
@@ -111,3 +112,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.9 over three-word shingles."""
     return near_copies.near_copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def text_predictability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a byte model of four fifths of them, and under word counts."""
+    kept_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    docs = read_table(spark, data_dir, "documents")
+    return code_length.score_texts(docs, ~kept_out, ["doc_id", kept_out.alias("held_out")])
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence.source_differences(read_table(spark, data_dir, "documents"))
