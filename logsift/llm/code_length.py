@@ -48,7 +48,7 @@ BATCH_BYTES = 16 << 20
 # Windows per group of branches, on average
 GROUP_WINDOWS = 1 << 19
 # Windows looked up at once
-_STEP = 1 << 21
+_STEP = 1 << 20
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -59,6 +59,27 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarra
     return np.where(keys[at] == wanted, values[at], 0)
 
 
+class Prices:
+    """Values of known windows, found through a table of hashes."""
+
+    BITS = 22
+
+    def __init__(self, windows: np.ndarray, values: np.ndarray):
+        order = np.argsort(windows)
+        self.windows, self.values = windows[order], values[order]
+        self.places = np.zeros(1 << self.BITS, np.int32)
+        self.places[self._slot(self.windows)] = np.arange(len(windows))
+
+    def _slot(self, windows: np.ndarray) -> np.ndarray:
+        return windows.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.BITS)
+
+    def of(self, windows: np.ndarray) -> np.ndarray:
+        at = self.places[self._slot(windows)]
+        clash = np.flatnonzero(self.windows[at] != windows)
+        at[clash] = np.searchsorted(self.windows, windows[clash])
+        return self.values[at]
+
+
 @dataclass
 class Contexts:
     """All contexts of one length with what followed them."""
@@ -112,18 +133,17 @@ def price(levels: list[Contexts], windows: np.ndarray) -> np.ndarray:
 def windows_of(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Windows that end at each byte and end mark of `texts`, with the number of their text."""
     padded = np.frombuffer(b"".join(END * ORDER + text + END for text in texts), np.uint8)
-    owner = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) + ORDER + 1 for text in texts])
-    starts = np.flatnonzero(np.diff(owner, prepend=-1))
-    predicted = np.ones(len(padded), bool)
-    for place in range(ORDER):
-        predicted[starts + place] = False
+    starts = np.cumsum([0] + [len(text) + ORDER + 1 for text in texts[:-1]])
     for low in range(ORDER, len(padded), _STEP):
         high = min(low + _STEP, len(padded))
         code = np.zeros(high - low, np.int64)
         for back in range(ORDER, -1, -1):
             code <<= 8
             code |= padded[low - back : high - back]
-        yield code[predicted[low:high]], owner[low:high][predicted[low:high]]
+        places = np.arange(low, high)
+        owner = np.searchsorted(starts, places, "right") - 1
+        predicted = places - starts[owner] >= ORDER
+        yield code[predicted], owner[predicted]
 
 
 def count_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -267,12 +287,10 @@ def _adder(tokens: int, distinct: int):
             base_score.append(float(own.sum()))
         del base, words
         priced = answers.filter(answers["window"].is_valid())
-        windows, values = priced["window"].to_numpy(), priced["value"].to_numpy()
-        order = np.argsort(windows)
-        windows, values = windows[order], values[order]
+        prices = Prices(priced["window"].to_numpy(), priced["value"].to_numpy())
         score = np.zeros(len(texts))
         for codes, owner in windows_of(texts):
-            score += np.bincount(owner, values[np.searchsorted(windows, codes)], len(texts))
+            score += np.bincount(owner, prices.of(codes), len(texts))
         columns = dict(zip([f.name for f in keys.type], keys.flatten(), strict=True))
         counts = {"n_tokens": n_tokens, "n_known": n_known, "train_tokens": np.full(len(texts), tokens)}
         return pa.table(columns | counts | {"base_score": base_score, "score": score})
