@@ -35,6 +35,7 @@ from logsift.operators.parse import (
     parse_lines,
 )
 from logsift.schema import ACCESS_LOG, REQUESTS
+from logsift.operators.templates import line_templates
 from logsift.session import job_dir
 from logsift.sources.tables import read_access_lines, read_log_files, read_log_formats, read_requests
 
@@ -186,6 +187,11 @@ def parse_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return reject_rows(classified_lines(spark, data_dir))
 
 
+def reject_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the lines that do not parse have in common: templates with counts, files and an example."""
+    return line_templates(parse_rejects(spark, data_dir))
+
+
 def parse_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed file: distinct lines, parsed, blank, rejected and repeated rows."""
     c = classified_lines(spark, data_dir)

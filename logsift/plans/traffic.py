@@ -11,10 +11,12 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logsift.functions.timewindow import Bound, time_window
-from logsift.operators import reports, visits
+from logsift.functions.timewindow import Bound, parse_bound, time_window
+from logsift.operators import reports, rollup, visits
 from logsift.session import job_dir
 from logsift.sources.tables import read_requests
 
@@ -281,3 +283,61 @@ def traffic_report_set(
     df = requests_in(spark, data_dir, start, end)
     target = out_dir or job_dir(spark, "traffic_report_set", uuid.uuid4().hex)
     return write_report_set(df, target)
+
+
+DELIVERIES = "delivery string, run_id string"
+
+
+def _deliveries(spark: SparkSession, target: str) -> DataFrame:
+    try:
+        return spark.read.schema(DELIVERIES).parquet(os.path.join(target, "_deliveries"))
+    except AnalysisException:
+        return spark.createDataFrame([], DELIVERIES)
+
+
+def add_to_rollup(requests: DataFrame, target: str, delivery: str) -> None:
+    """Add the requests of one delivery to the hourly summaries in `target`; earlier ones are not read.
+
+    The entry in target/_deliveries is written last and commits the delivery: a stopped run can be
+    repeated, and a delivery that is already in is not added twice. Runs on one target must not
+    overlap.
+    """
+    spark = requests.sparkSession
+    if not _deliveries(spark, target).where(F.col("delivery") == delivery).isEmpty():
+        return
+    run_id = "r" + uuid.uuid4().hex
+    summaries = rollup.summarise(requests).withColumn("date", F.to_date("hour_start"))
+    by_day = summaries.hint("rebalance", F.col("date")).sortWithinPartitions("date", "kind", "hour_start")
+    by_day.write.partitionBy("date").parquet(os.path.join(target, "data", f"run_id={run_id}"))
+    spark.createDataFrame([(delivery, run_id)], DELIVERIES).write.mode("append").parquet(os.path.join(target, "_deliveries"))
+
+
+def rollup_reports(spark: SparkSession, target: str, start: Bound, end: Bound) -> DataFrame:
+    """The six dashboard reports for the whole UTC hours from `start` up to but not including `end`,
+    from the hourly summaries alone."""
+    first, last = parse_bound(start), parse_bound(end)
+    hours = (F.col("hour_start") >= F.lit(first)) & (F.col("hour_start") < F.lit(last))
+    days = F.col("date").between(F.lit(first.date()), F.lit(last.date()))
+    committed = _deliveries(spark, target).select("run_id")
+    summaries = spark.read.parquet(os.path.join(target, "data")).where(days & hours)
+    return rollup.reports_of(summaries.join(committed, "run_id", "left_semi"))
+
+
+def traffic_rollup(
+    spark: SparkSession,
+    data_dir: str,
+    start: Bound = "2026-03-05T00:00",
+    end: Bound = "2026-03-06T12:00",
+    target: str | None = None,
+) -> DataFrame:
+    """Summarise all requests by the hour and answer the six dashboard reports of one window from it.
+
+    The newest day of the feed is added as a delivery of its own, as a daily job would do.
+    """
+    target = target or job_dir(spark, "traffic_rollup", uuid.uuid4().hex)
+    requests = read_requests(spark, data_dir)
+    newest = requests.agg(F.to_date(F.max("ingested_at"))).first()[0]
+    is_new = F.coalesce(F.col("ingested_at") >= F.lit(newest).cast("timestamp"), F.lit(False))
+    add_to_rollup(requests.where(~is_new), target, "history")
+    add_to_rollup(requests.where(is_new), target, str(newest))
+    return rollup_reports(spark, target, start, end)
