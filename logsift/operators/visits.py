@@ -37,12 +37,7 @@ def client_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
         F.min_by("path", order).alias("entry"),
         F.max_by("path", order).alias("exit"),
     )
-    in_time = Window.partitionBy("ip").orderBy("slot")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
-    begins = F.when(pause <= gap, F.lit(None)).otherwise(F.col("first"))
-    slots = slots.withColumn("begins", begins).withColumn(
-        "session_start", F.last("begins", ignorenulls=True).over(in_time)
-    )
+    slots = with_session_start(slots, gap)
     visits = slots.groupBy("ip", "session_start").agg(
         F.max("last").alias("session_end"),
         F.sum("requests").alias("request_count"),
@@ -68,6 +63,16 @@ def client_sessions(df: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
+def with_session_start(slots: DataFrame, gap: int) -> DataFrame:
+    """Slots (ip, slot, first, last) with the start of their visit; `gap` is in microseconds."""
+    in_time = Window.partitionBy("ip").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
+    begins = F.when(pause <= gap, F.lit(None)).otherwise(F.col("first"))
+    return slots.withColumn("begins", begins).withColumn(
+        "session_start", F.last("begins", ignorenulls=True).over(in_time)
+    )
+
+
 def request_time_timeline(df: DataFrame) -> DataFrame:
     """Response times per server and UTC hour: mean, median, 95th percentile and maximum.
 

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logsift.functions.columns import distinct_count
 from logsift.operators.parse import parse_lines
+from logsift.operators.visits import with_session_start
 from logsift.plans.loading import compiled_formats
 from logsift.schema import ACCESS_LOG, REQUESTS
 from logsift.session import use_utc
@@ -195,3 +196,39 @@ def hourly_traffic(requests: DataFrame, lateness_hours: int = 48) -> DataFrame:
         )
         .select(F.col("w.start").alias("hour_start"), "request_count", "error_count", "server_error_count")
     )
+
+
+def visit_slots(requests: DataFrame, gap_minutes: int = 30, lateness_hours: int = 48) -> DataFrame:
+    """Requests per address in time slots as long as the pause that ends a visit.
+
+    Rows of one slot always belong to one visit, so slots can be joined into visits at any time, and
+    a late row only changes its own slot. State is dropped once a slot is out of reach of late rows.
+    """
+    return (
+        requests.withWatermark("timestamp", f"{lateness_hours} hours")
+        .groupBy(F.col("remote_host").alias("ip"), F.window("timestamp", f"{gap_minutes} minutes").alias("w"))
+        .agg(
+            F.min("timestamp").alias("first"),
+            F.max("timestamp").alias("last"),
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(F.col("status_code") >= 400).alias("errors"),
+        )
+        .select("ip", F.col("w.start").alias("slot"), "first", "last", "requests", "errors")
+    )
+
+
+def visits_now(slots: DataFrame, gap_minutes: int = 30, min_attempts: int = 50, error_threshold: float = 0.8) -> DataFrame:
+    """Visits so far, from the newest state of the slots; open ones may still go on, and those that
+    look like password guessing carry an alert."""
+    gap = gap_minutes * 60_000_000
+    newest = slots.agg(F.unix_micros(F.max("last"))).scalar()
+    return (
+        with_session_start(slots, gap)
+        .groupBy("ip", F.col("session_start").alias("visit_start"))
+        .agg(F.max("last").alias("visit_end"), F.sum("requests").alias("request_count"), F.sum("errors").alias("error_count"))
+        .withColumn("is_open", newest - F.unix_micros("visit_end") <= gap)
+        .withColumn(
+            "alert",
+            (F.col("request_count") >= min_attempts) & (F.col("error_count") / F.col("request_count") >= error_threshold),
+        )
+    )

@@ -93,3 +93,12 @@ def stream_hourly_traffic(
     counts = live.hourly_traffic(requests, lateness_hours)
     _drain([live.start_updates(counts, os.path.join(base, "changes"), os.path.join(base, "_checkpoint"))])
     return live.latest(_changes(spark, counts, os.path.join(base, "changes")), ["hour_start"])
+
+
+def live_visits(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Follow the request feed and return the visits so far, open ones included."""
+    base = work_dir or _place(spark, "live_visits", data_dir)
+    slots = live.visit_slots(live.read_stream(spark, table_path(data_dir, "requests"), REQUESTS))
+    table = os.path.join(base, "changes")
+    _drain([live.start_updates(slots, table, os.path.join(base, "_checkpoint"))])
+    return live.visits_now(live.latest(_changes(spark, slots, table), ["ip", "slot"]))
