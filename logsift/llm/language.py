@@ -14,7 +14,6 @@ so is every text when there is nothing to learn from; repeated rows each keep th
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -29,7 +28,6 @@ UNKNOWN = "und"
 ALL_SPLITS = 5
 # Two languages whose probabilities differ by less are reported as ambiguous
 AMBIGUOUS = 0.2
-_LETTER = re.compile(r"[^\W\d_]")
 # ASCII other than letters separates words
 _FOLD = np.array([b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
 _BLANK = 32 << 16 | 32 << 8 | 32
@@ -90,7 +88,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, its probability, and whether another one is about as likely."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         counts = np.sqrt(gram_counts(text))
         # evidence grows with the text, but far slower than its n-grams, which depend on each other

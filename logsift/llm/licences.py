@@ -62,6 +62,14 @@ _FOLD = bytes(
 )
 _STRENGTH = {"or": 1, "and": 2, "with": 3}
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+# Families of licence identifiers; a tag's expression ends at any other word
+FAMILIES = (
+    "0bsd", "afl", "agpl", "apache", "artistic", "blueoak", "bsd", "bsl", "cc", "cc0", "cddl", "cecill", "cpl", "curl", "ecl", "epl",
+    "eupl", "ftl", "gfdl", "gpl", "hpnd", "icu", "ijg", "isc", "lgpl", "libpng", "licenseref", "lppl", "mit", "mpl", "ms", "mulanpsl",
+    "ncsa", "odbl", "ofl", "openssl", "osl", "php", "postgresql", "psf", "python", "qpl", "ruby", "tcl", "unicode", "unlicense", "upl",
+    "vim", "w3c", "wtfpl", "x11", "zlib", "zpl",
+)
+_IDENTIFIER = re.compile(rf"(?:{'|'.join(FAMILIES)})(?:-[a-z0-9.-]+)?\+?")
 # `Apache-2.0`, `GPL-3.0-or-later` and `GPL-3.0+` give the labels of the notices, `apache-2` and `gpl-3`
 _DETAIL = re.compile(r"(?:\.0)?(?:-only|-or-later|\+)?$")
 
@@ -94,6 +102,8 @@ def parse_expression(text: str) -> tuple[frozenset[str], bool] | None:
                 waiting.append(word)
             elif word == ")" or word in _STRENGTH:
                 break
+            elif not _IDENTIFIER.fullmatch(word) and waiting[-1:] != ["with"]:
+                break
             else:
                 operands.append((frozenset([_DETAIL.sub("", word, count=1)]), word.startswith(PERMISSIVE)))
                 want_operand = False
@@ -140,20 +150,21 @@ def scan_text(text: str | None, finder: ahocorasick.Automaton) -> tuple:
     # one character per byte, so that the automaton's positions count bytes
     line = f" {b' '.join(words).decode('latin-1')} "
     base, labels, doubt, allowed = [], set(), 1.0, None
-    base_labels = set()
+    base_labels, tagged = set(), False
     for end, (size, label, weight, is_base) in finder.iter(line):
         if label is None:
-            for tag in TAG.finditer(text):
-                if found := parse_expression(tag[1]):
-                    labels |= found[0]
-                    allowed = found[1] if allowed is None else allowed and found[1]
-                    doubt *= 1 - TAG_CONFIDENCE
+            tagged = True
             continue
         labels.add(label)
         doubt *= 1 - weight
         if is_base:
             base_labels.add(label)
             base.append(end - size)
+    for tag in TAG.finditer(text) if tagged else ():
+        if found := parse_expression(tag[1]):
+            labels |= found[0]
+            allowed = found[1] if allowed is None else allowed and found[1]
+            doubt *= 1 - TAG_CONFIDENCE
     first = line.count(" ", 0, min(base)) if base else None
     last = line.count(" ", 0, max(base)) if base else None
     return len(words), len(base), first, last, sorted(base_labels), sorted(labels | base_labels), allowed, 1 - doubt

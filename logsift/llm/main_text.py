@@ -63,6 +63,10 @@ RAW = frozenset("script style textarea title xmp iframe noembed noframes noscrip
 # Words that may stand beside these in a name (`site-footer`, `comments-area`). Others change what it
 # says: `no-sidebar`, `has-banner` and `category-social` describe the article
 PLAIN = frozenset("area bar block box container inner item items link links list main outer page section site wrap wrapper".split())
+# These name adverts and reader comments whatever stands beside them (`user-comments`, `ad-slot-1`),
+# unless a word says that the name is about something else
+ALWAYS_NOISE = frozenset("ad ads advert adverts advertisement advertising sponsored comment comments disqus".split())
+ABOUT = frozenset("no not without has with category tag topic".split())
 # Parts of a page whose articles are not the page's own
 FOREIGN = frozenset("comment comments disqus reply replies sidebar widget related recommended".split())
 
@@ -83,6 +87,11 @@ def _named(names: list[set[str]], words: frozenset[str], beside: frozenset[str]
     return any(not words.isdisjoint(name) and name <= words | beside for name in names)
 
 
+def _mentions(names: list[set[str]], words: frozenset[str]) -> bool:
+    """Whether one of the `names` holds one of the `words` and is not about something else."""
+    return any(not words.isdisjoint(name) and ABOUT.isdisjoint(name) for name in names)
+
+
 class _Element:
     __slots__ = ("tag", "start", "noise", "is_main", "holds_main", "foreign", "in_main", "digest", "first_subtree")
 
@@ -147,9 +156,12 @@ class PageReader:
             names = []  # their classes describe the layout
         marked = tag in ("article", "main")
         # the class of an article may name its topic, so it is dropped only as part of something foreign
-        element.noise = tag in DROPPED or (_named(names, NOISE) and not (marked and not self._foreign))
+        noise = _named(names, NOISE) or _mentions(names, ALWAYS_NOISE)
+        # an article's own header holds its title
+        dropped = tag in DROPPED and not (tag == "header" and self._in_main and not self._foreign)
+        element.noise = dropped or (noise and not (marked and not self._foreign))
         # an article called a comment is read where the page marks no other
-        element.foreign = tag != "main" and _named(names, FOREIGN)
+        element.foreign = tag != "main" and (_named(names, FOREIGN) or (not marked and _mentions(names, FOREIGN & ALWAYS_NOISE)))
         element.in_main = self._in_main > 0
         own = not element.noise and not element.foreign and not self._foreign
         element.is_main = own and (marked or _named(names, MAIN, PLAIN | {"content"}))

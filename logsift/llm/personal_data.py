@@ -140,6 +140,17 @@ KINDS = (
         r"order|part|serial",
         keep_from=0.5,
     ),
+    # a long run of letters and digits is a secret only where the text says so
+    Kind(
+        "secret",
+        r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+",
+        "[A-Za-z0-9_-]{20}",
+        lambda v: F.regexp_like(v, F.lit("[0-9]")) & F.regexp_like(v, F.lit("[A-Za-z]")),
+        0.4,
+        r"token|secret|passw|api.?key|access.?key|private.?key|bearer|credential",
+        r"commit|checksum|digest|sha-?[0-9]",
+        keep_from=0.5,
+    ),
 )
 # The kinds whose spans are always reported, with or without context
 BASE_KINDS = ("email", "ip", "card", "phone")

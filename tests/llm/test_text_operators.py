@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -47,6 +48,16 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[4]["text"] == "" and clean[5]["text"] is None
 
 
+def test_secrets_need_a_word_that_says_so(spark):
+    # made-up credentials
+    key = "0123456789abcdef" * 2
+    texts = [f'token = "{key}" and api_key={key}', f"commit {key}", f"token digest {key}", "token " + "a" * 10**6, f"TOKEN: {key.upper()}!"]
+    found = personal_data.find_personal_data(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [[s["kind"] for s in r["spans"]] for r in found] == [["secret", "secret"], [], [], [], ["secret"]]
+    clean = personal_data.redact(docs_of(spark, texts[:2])).orderBy("doc_id").collect()
+    assert [r["text"] for r in clean] == ['token = "[SECRET]" and api_key=[SECRET]', texts[1]]
+
+
 def test_licence_expressions_and_notices(spark):
     assert licences.parse_expression("(MIT OR GPL-3.0-only) AND Apache-2.0 */") == ({"mit", "gpl-3", "apache-2"}, True)
     assert licences.parse_expression("MIT AND GPL-2.0+") == ({"mit", "gpl-2"}, False)
@@ -203,6 +214,40 @@ def test_class_names_are_read_whole(spark):
     assert texts_of(spark, [(None, page) for page in kept]) == ["Text"] * len(kept)
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article><p>A<div class='user-comments'>c<article>d</article></div><p>B</article>", "A B"),
+        ("<article><p>A<div class='ad-slot-1'>ad</div><div id=sponsored-2>ad</div><p>B</article>", "A B"),
+        ("<article><header><h1>Title</h1><div class=ads>ad</div></header><p>A</article>", "Title A"),
+        ("<header><h1>Site</h1></header><article><p>A</article><header>x</header>", "A"),
+        ("<div class='user-comments'><article><header>h</header>c</article></div><main>A</main>", "A"),
+        ("<article><div class='no-ads'>A</div><div class='has-comments'>B</div><div class=roads>C</div></article>", "A B C"),
+        ("<article class='comments-open'>A</article>", "A"),
+    ],
+)
+def test_adverts_and_comments_go_and_titles_stay(page, text):
+    assert " ".join(main_text.PageReader().read(page).result()[0].split()) == text
+
+
+def test_licence_tags_name_known_licences_in_linear_time():
+    assert licences.parse_expression("see the LICENSE file") is None
+    assert licences.parse_expression("MIT OR whatever you like") == ({"mit"}, True)
+    assert licences.parse_expression("GPL-2.0-or-later WITH Classpath-exception-2.0") == ({"gpl-2"}, False)
+    assert licences.parse_expression("LicenseRef-Own AND BSD-3-Clause") == ({"licenseref-own", "bsd-3-clause"}, False)
+    finder = licences._automaton()
+    began = time.process_time()
+    row = licences.scan_text("SPDX-License-Identifier: MIT\n" * 100_000, finder)
+    assert row[5] == ["mit"] and time.process_time() - began < 20
+
+
+def test_only_letters_count_as_letters():
+    model = language.LanguageModel.from_profiles(["a", "b"], np.random.default_rng(1).random((2, language.BUCKETS)))
+    for text in ("½ ² ① Ⅷ", "12 _ -", "", None):
+        assert model.predict(text)[:2] == ("und", 0.0)
+    assert model.predict("² é")[0] in ("a", "b")
+
+
 def test_templates_of_a_section(spark):
     page = "<body><div>Links of part {0}</div><div>Imprint</div><p>Own {0} {1}</p></body>"
     places = [(part, i) for part in range(5) for i in range(6)]
