@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from logsift.functions.timewindow import time_window
+from logsift.operators.discovery import propose_formats
 from logsift.operators.parse import (
     PARSED_FIELDS,
     LineFormat,
@@ -293,6 +294,25 @@ def format_trial(
     )
 
 
+def format_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out a format for every file from its lines, and count the lines it parses.
+
+    Files written alike get the same format, so the distinct ones are a handful and each line is
+    parsed once. A file whose lines show no format has null and no matches.
+    """
+    lines = distinct_lines(read_access_lines(spark, data_dir))
+    filled = ~is_blank(F.col("value"))
+    path = _run_dir(spark, "format_discovery")
+    propose_formats(lines.where(filled)).write.parquet(path)
+    proposed = spark.read.parquet(path)
+    formats = [typed_format(r[0]) for r in proposed.select("proposed_format").distinct().collect()]
+    tried = lines.join(proposed.withColumnRenamed("proposed_format", "format_name"), "source_file", "left")
+    parsed = parse_lines(tried, formats) if formats else tried.withColumn("ok", F.lit(False))
+    return parsed.groupBy("source_file", F.col("format_name").alias("proposed_format")).agg(
+        F.count_if(filled).alias("tried"), F.count_if(F.col("ok") & F.col("format_name").isNotNull()).alias("matched")
+    )
+
+
 def _each(formats: list[LineFormat]) -> Column:
     return F.explode(F.array(*[F.lit(f.name) for f in formats]))
 
