@@ -36,6 +36,8 @@ def break_ins(df: DataFrame, min_failures: int = 50, minutes: int = 60) -> DataF
     slotted = moments.select("*", own.alias("slot")).union(
         moments.where("failures > 0").select("ip", "path", "at", "failures", F.lit(0).cast("long"), own + 1)
     )
+    # dealt by slot as well, or the joins above would leave each address in one task
+    slotted = slotted.repartition("ip", "slot")
     before = Window.partitionBy("ip", "slot").orderBy("at").rangeBetween(-span, -1)
     on_path = Window.partitionBy("ip", "slot", "path").orderBy("at").rangeBetween(-span, -1)
     matched = slotted.select(
@@ -63,7 +65,7 @@ def attack_chains(df: DataFrame, min_failures: int = 50, minutes: int = 60) -> D
     events = misses.select("ip", none.alias("path"), "at", F.lit(1).alias("missed")).union(
         broken.select("ip", "path", F.col("since").alias("at"), F.lit(0))
     )
-    events = events.withColumn("day", F.floor(F.col("at") / DAY))
+    events = events.withColumn("day", F.floor(F.col("at") / DAY)).repartition("ip", "day")
     earlier_days = Window.partitionBy("ip").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     per_day = events.groupBy("ip", "day").agg(F.sum("missed").alias("n"), F.min(F.when(F.col("missed") == 1, F.col("at"))).alias("at"))
     per_day = per_day.select(
