@@ -6,9 +6,8 @@ file may be shipped twice; a (source_file, line_no) pair always carries the same
 so one copy is kept.
 
 Plan shape of a load: one shuffle to drop repeated lines (a hash aggregate keyed by file,
-line number and text, so one huge file still spreads over many tasks), a broadcast join to the
-file list when that list is small (checked by counting it, a sort-merge join otherwise),
-the parse as plain expressions, and one write that puts parsed rows and rejects side by
+line number and text, so one huge file still spreads over many tasks), a join to the file list
+as Spark sees fit, the parse as plain expressions, and one write that puts parsed rows and rejects side by
 side, partitioned by kind and UTC date.
 """
 
