@@ -156,7 +156,7 @@ def collocations(docs: DataFrame, least: int = 100, limit: int = 2000) -> DataFr
     free = weakest.join(held, ["lang", "phrase", "a"], "left_anti").select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     best = ranked(top_k(free, limit, order, by=["lang"]), "rank", order, by=["lang"])
-    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return best.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def _ratio() -> Column:
