@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from logsift.plans import loading
 
@@ -27,3 +28,14 @@ def test_own_formats_match_what_a_load_parses(spark, tiny_dir, tmp_path):
 def test_a_string_that_is_no_format_is_refused(text):
     with pytest.raises(ValueError):
         loading.typed_format(text)
+
+
+def test_directives_make_a_logformat_unless_a_regex_has_its_groups():
+    assert loading.typed_format("%a %>s %b").kind == "logformat"
+    assert loading.typed_format(loading.PLAIN_LINE + " 100%d").kind == "regex"
+
+
+def test_an_unquoted_request_line_holds_no_blank(spark):
+    fmt = loading.typed_format("%h %r %>s")
+    lines = spark.createDataFrame([("a GET 200",), ("a GET / 200",)], "value string").withColumn("format_name", F.lit(fmt.name))
+    assert [r[0] for r in lines.select(F.regexp_like("value", F.lit(fmt.regex))).collect()] == [True, False]
