@@ -8,9 +8,11 @@ ordered by class, rare before frequent, and within a class by hash:
 * frequent elements would bring unrelated documents together, so pairs of them are indexed, and
   the prefix is extended until the differences allowed cannot break all pairs.
 
-Sets that share a signature are compared by small histograms first, which rule out most pairs
-without doubt, and then by their n-grams. Only groups matter in the end, so a first round checks
-the most promising partners of each set, and a second one only what could still join two groups.
+Sets that share a signature are compared by small sketches first: elements are dealt into buckets,
+one bit says whether a bucket holds an odd number, and sets differ in at least as many elements as
+bits. This rules out nearly all dissimilar pairs without doubt; n-grams decide on the rest. Only groups
+matter in the end, so a first round checks the most promising partners of each set, a second one the
+nearest sets of different groups, and a last one whatever could still join two groups.
 Equal sets count as one throughout. Long lists of sets, and the many partners of one set, are dealt
 into blocks, so that no task holds more than a few blocks.
 
@@ -41,17 +43,17 @@ WORDS, SIMILAR = 3, 90
 COUNTERS, PARTS = 1 << 20, 256
 # A counter is frequent when it exceeds the mean by this many standard deviations and elements
 DEVIATIONS, FREQUENT_LEAST = 6, 20
-# Buckets of the histograms, and of the coarse ones that are compared first
-BUCKETS, COARSE = 256, 32
+# Bits of the smallest and largest sketch; in between a set has one to two per element
+LEAST_BITS, MOST_BITS = 64, 1 << 15
 # Pairs compared at once
 PAIRS = 100_000
-# Pairs whose histograms are held at once, and signatures gathered before they are handed on
-PAIRS_HELD, SIGNATURES_HELD = 8192, 100_000
+# Bytes of sketches compared at once, and signatures gathered before they are handed on
+SKETCH_BYTES, SIGNATURES_HELD = 1 << 20, 100_000
 # Frequent elements are dealt into one group for this many elements of a set, pairs stay in a group
 GROUP_ELEMENTS = 32
 # First round: partners tried along each of a few orders of a list, and kept per set
 ORDERS, REACH, PARTNERS = 3, 12, 2
-# Sets of a list, and texts compared with one set, that form a block
+# Sets of a list, and texts compared in one place, that form a block
 LIST_SETS, PARTNER_TEXTS = 4096, 1000
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
@@ -82,6 +84,40 @@ def set_id(elements: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(elements.tobytes()) - (1 << 63)
 
 
+def sketch(elements: np.ndarray) -> bytes:
+    """Least elements under ORDERS - 1 hash functions (4 bytes each), which similar sets mostly share, then the
+    parities of the buckets."""
+    least = [_mix(elements * _A + np.uint64(order)).min() >> np.uint64(32) for order in range(1, ORDERS)] if len(elements) else [0] * (ORDERS - 1)
+    bits = min(max(1 << len(elements).bit_length(), LEAST_BITS), MOST_BITS)
+    odd = np.bincount((elements >> np.uint64(49)).astype(np.int64) & (bits - 1), minlength=bits) & 1
+    return np.array(least, np.uint32).tobytes() + np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _parities(sketches: list[bytes], width: int) -> np.ndarray:
+    """The parities of `sketches`, as rows of `width` 64-bit words; longer ones are folded."""
+    out = np.empty((len(sketches), width), np.uint64)
+    for row, data in enumerate(sketches):
+        words = np.frombuffer(data, np.uint8, offset=4 * (ORDERS - 1)).view(np.uint64)
+        out[row] = words if len(words) == width else np.bitwise_xor.reduce(words.reshape(-1, width), axis=0)
+    return out
+
+
+def differences(sketches: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Least numbers of elements in which the sets i and j can differ, by their `sketches`."""
+    widths = np.fromiter(map(len, sketches), np.int64, len(sketches)) - 4 * (ORDERS - 1) >> 3
+    shared, out = np.minimum(widths[i], widths[j]), np.zeros(len(i), np.int64)
+    for width in np.unique(shared).tolist():
+        pairs = np.flatnonzero(shared == width)
+        step = max(SKETCH_BYTES // (8 * width), 1)
+        for at in range(0, len(pairs), step):
+            block = pairs[at : at + step]
+            used, place = np.unique(np.concatenate([i[block], j[block]]), return_inverse=True)
+            rows = _parities(sketches[used].tolist(), width)
+            changed = rows[place[: len(block)]] ^ rows[place[len(block) :]]
+            out[block] = np.bitwise_count(changed).sum(axis=1, dtype=np.int64)
+    return out
+
+
 def are_similar(a: np.ndarray, b: np.ndarray, percent: int = SIMILAR) -> bool:
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * shared >= percent * (len(a) + len(b) - shared) and shared > 0
@@ -123,7 +159,7 @@ def signatures(elements: np.ndarray, frequent: np.ndarray, percent: int = SIMILA
 
 
 def measure_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its text's hash and its set's name, size and histogram; also the task's frequency counters, as
+    """Per document its text's hash and its set's name, size and sketch; also the task's frequency counters, as
     rows without a document whose `part` is set."""
 
     def measure(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,9 +172,7 @@ def measure_sets(docs: DataFrame, words: int) -> DataFrame:
                 if len(slots) == 1000:
                     counts += np.bincount(np.concatenate(slots), minlength=COUNTERS).astype(np.uint32)
                     slots = []
-                histogram = np.bincount((elements >> np.uint64(56)).astype(np.int64), minlength=BUCKETS)
-                data = np.minimum(histogram, 255).astype(np.uint8).tobytes()
-                rows.append((doc_id, text_hash, set_id(elements), len(elements), data, -1))
+                rows.append((doc_id, text_hash, set_id(elements), len(elements), sketch(elements), -1))
             if slots:
                 counts += np.bincount(np.concatenate(slots), minlength=COUNTERS).astype(np.uint32)
             yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "set_id", "size", "data", "part"])
@@ -226,21 +260,20 @@ def _with_end(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield None
 
 
-def _promising(roots: np.ndarray, sizes: np.ndarray, histograms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (i, j) of near neighbours along a few orders of a list; all pairs of a short list."""
+def _promising(roots: np.ndarray, sizes: np.ndarray, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (i, j) of near neighbours along a few orders of a list: by size, and by each column of `least`,
+    then size. All pairs of a short list."""
     count = len(sizes)
     if count <= REACH:
         yield _corners(count)
         return
-    rng = np.random.default_rng(1)
     for order in range(ORDERS):
-        line = histograms @ rng.normal(size=histograms.shape[1]) if order else sizes
-        along = np.argsort(line, kind="stable")
+        along = np.lexsort((sizes, least[:, order - 1])) if order else np.argsort(sizes, kind="stable")
         for step in range(1, REACH + 1):
             yield along[:-step], along[step:]
 
 
-def _across(roots: np.ndarray, sizes: np.ndarray, histograms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _across(roots: np.ndarray, sizes: np.ndarray, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs (i, j) of a list whose sets are in different groups so far."""
     if len(roots) <= REACH:
         i, j = _corners(len(roots))
@@ -256,39 +289,35 @@ def _across(roots: np.ndarray, sizes: np.ndarray, histograms: np.ndarray) -> Ite
         yield np.full(len(j), i), j
 
 
-def _distances(histograms: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """Sums of the absolute differences of rows i and j, in blocks that stay small in memory."""
-    blocks = (slice(at, at + PAIRS_HELD) for at in range(0, len(i), PAIRS_HELD))
-    sums = [np.abs(histograms[i[b]] - histograms[j[b]]).sum(axis=1, dtype=np.int64) for b in blocks]
-    return np.concatenate(sums) if sums else np.empty(0, np.int64)
-
-
 @cache
 def _corners(count: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(count, 1)
 
 
-def propose_pairs(lists: DataFrame, percent: int, across: bool) -> DataFrame:
-    """(list_id, a, b, apart) for `lists` (list_id, set_id, size, histogram, root), a < b: pairs of
-    sets whose histograms allow them to be similar. `across` asks for all pairs between groups.
+def propose_pairs(lists: DataFrame, percent: int, across: bool, nearest: bool = False) -> DataFrame:
+    """(list_id, a, b, apart) for `lists` (list_id, set_id, size, sketch, root), a < b: pairs of
+    sets whose sketches allow them to be similar. `across` asks for all pairs between groups, or,
+    with `nearest`, for at least one of each two groups that have any in a list.
     Otherwise the most promising ones are given, and a row without a pair for each list too long
     to have been compared in full."""
     pairs_of = _across if across else _promising
 
-    def possible(names, sets, sizes, fine, coarse, pairs: list) -> pd.DataFrame:
+    def possible(names, sets, sizes, roots, sketches, pairs: list) -> pd.DataFrame:
         i, j = (np.concatenate(side) for side in zip(*pairs, strict=True))
         # |x - y| + |y - x| <= (100 - s) / (100 + s) * (|x| + |y|) for a similarity of s percent
         most = (100 - percent) * (sizes[i] + sizes[j]) // (100 + percent)
         near = np.abs(sizes[i] - sizes[j]) <= most
         i, j, most = i[near], j[near], most[near]
-        for histograms in (coarse, fine):
-            apart = _distances(histograms, i, j)
-            near = apart <= most
-            i, j, most, apart = i[near], j[near], most[near], apart[near]
-        found = pd.DataFrame(
-            {"list_id": names[i], "a": np.minimum(sets[i], sets[j]), "b": np.maximum(sets[i], sets[j]), "apart": apart}
-        ).drop_duplicates(["a", "b"] if across else None)
-        return found if across else found.sort_values(["apart", "b"]).groupby(["list_id", "a"]).head(PARTNERS)
+        apart = differences(sketches, i, j)
+        near = apart <= most
+        i, j, apart = i[near], j[near], apart[near]
+        found = pd.DataFrame({"list_id": names[i], "a": np.minimum(sets[i], sets[j]), "b": np.maximum(sets[i], sets[j]), "apart": apart})
+        if not across:
+            return found.sort_values(["apart", "b"]).groupby(["list_id", "a"]).head(PARTNERS)
+        if nearest:
+            found = found.assign(one=np.minimum(roots[i], roots[j]), other=np.maximum(roots[i], roots[j]))
+            found = found.sort_values(["apart", "a", "b"]).drop_duplicates(["one", "other"]).drop(columns=["one", "other"])
+        return found.drop_duplicates(["a", "b"])
 
     def propose(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -303,24 +332,24 @@ def propose_pairs(lists: DataFrame, percent: int, across: bool) -> DataFrame:
                 rest = rows.iloc[starts.pop() :].reset_index(drop=True)
                 ends.pop()
             sets, sizes, roots = (rows[c].to_numpy(np.int64) for c in ("set_id", "size", "root"))
-            fine = np.frombuffer(b"".join(rows["histogram"]), np.uint8).reshape(-1, BUCKETS).astype(np.int16)
-            coarse = fine.reshape(len(fine), COARSE, -1).sum(axis=2, dtype=np.int32)
+            sketches = rows["sketch"].to_numpy()
+            least = np.frombuffer(b"".join(s[: 4 * (ORDERS - 1)] for s in sketches), np.uint32).reshape(len(rows), -1)
             pairs, held = [], 0
             if not across:
                 long = names[[s for s, e in zip(starts, ends, strict=True) if e - s > REACH]]
                 yield pd.DataFrame({"list_id": long, "a": None, "b": None, "apart": None}).astype(dict.fromkeys(["a", "b", "apart"], "Int64"))
             for start, end in zip(starts, ends, strict=True):
-                for i, j in pairs_of(roots[start:end], sizes[start:end], coarse[start:end]):
+                for i, j in pairs_of(roots[start:end], sizes[start:end], least[start:end]):
                     pairs.append((i + start, j + start))
                     held += len(i)
                     if held >= PAIRS:
-                        yield possible(names, sets, sizes, fine, coarse, pairs)
+                        yield possible(names, sets, sizes, roots, sketches, pairs)
                         pairs, held = [], 0
             if pairs:
-                yield possible(names, sets, sizes, fine, coarse, pairs)
+                yield possible(names, sets, sizes, roots, sketches, pairs)
 
     ordered = lists.repartition("list_id").sortWithinPartitions("list_id")
-    columns = ordered.select("list_id", "set_id", "size", "histogram", "root")
+    columns = ordered.select("list_id", "set_id", "size", "sketch", "root")
     return columns.mapInPandas(propose, "list_id bigint, a bigint, b bigint, apart bigint")
 
 
@@ -353,39 +382,48 @@ def open_blocks(long: DataFrame) -> DataFrame:
     return pairs.withColumn("list_id", name).select(long.columns)
 
 
+def meeting_places(pairs: DataFrame) -> DataFrame:
+    """(place, a, b): where the texts of `pairs` (a, b) are compared. Sets that chains of pairs connect meet in
+    one place, so that each text is sent once. Where they are more than PARTNER_TEXTS, each `a` has its own places."""
+    roots = settle(connected_components(pairs.toDF("u", "v")), "pair-roots")
+    small = roots.groupBy("root").agg(F.count("*").alias("others")).where(F.col("others") < PARTNER_TEXTS)
+    rooted = pairs.join(roots.withColumnRenamed("node", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    rooted = rooted.join(small, "root", "left")
+    parts = rooted.where("others is null").groupBy("a").agg(F.ceil(F.count("*") / PARTNER_TEXTS).alias("parts"))
+    own = F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("parts")))
+    return rooted.join(parts, "a", "left").select(F.when(F.isnull("others"), own).otherwise(F.xxhash64("root")).alias("place"), "a", "b")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """The `pairs` (a, b) of sets that are similar, by their n-grams."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
-    wanted = settle(wanted.select("set_id", F.col("doc_id").alias("id"), "text_hash"), "compared-sets")
+    met = settle(meeting_places(pairs), "compared-pairs")
+    wanted = met.select("place", F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
+    wanted = settle(wanted.select("place", "set_id", F.col("doc_id").alias("id"), "text_hash"), "compared-sets")
     # an id may be missing or stand for several texts
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash"))
-    texts = docs.select("doc_id", "text").join(wanted, same).dropDuplicates(["set_id"])
-    texts = settle(texts.select("set_id", "text"), "compared-texts")
+    # rows that repeat both id and text leave one; dealt by place first, texts need not move again
+    texts = docs.select("doc_id", "text").join(wanted, same).select("place", "set_id", "text")
+    texts = texts.repartition("place").dropDuplicates(["place", "set_id"])
 
-    def compare(key: tuple, one: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        own = shingles(one["text"].iloc[0], words)
-        good = [are_similar(own, shingles(t, words), percent) for t in others["other"]]
-        return pd.DataFrame({"u": key[0], "v": others["b"][good]})
+    def compare(asked: pd.DataFrame, texts: pd.DataFrame) -> pd.DataFrame:
+        known = {name: shingles(text, words) for name, text in zip(texts["set_id"], texts["text"], strict=True)}
+        good = [are_similar(known[a], known[b], percent) for a, b in zip(asked["a"], asked["b"], strict=True)]
+        return asked.loc[good, ["a", "b"]].set_axis(["u", "v"], axis=1)
 
-    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNER_TEXTS).alias("parts")).where("parts > 1")
-    part = F.coalesce(F.pmod(F.xxhash64("b"), "parts"), F.lit(0)).alias("part")
-    dealt = pairs.join(settle(parts, "crowded-sets"), "a", "left").select("a", "b", part)
-    first = texts.toDF("a", "text").join(dealt.select("a", "part").distinct(), "a").toDF("a", "text", "part")
-    second = dealt.join(texts.toDF("b", "other"), "b")
-    return first.groupBy("a", "part").cogroup(second.groupBy("a", "part")).applyInPandas(compare, "u bigint, v bigint")
+    return met.groupBy("place").cogroup(texts.groupBy("place")).applyInPandas(compare, "u bigint, v bigint")
 
 
 def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR) -> DataFrame:
     """`doc_id, n_shingles, component_id` for each row of `docs` (doc_id, text): the smallest doc_id
     that a chain of similar documents leads to."""
     measured = settle(measure_sets(docs, words), "shingle-sets")
-    rows = measured.where("part = -1").select("doc_id", "text_hash", "set_id", "size", F.col("data").alias("histogram"))
+    rows = measured.where("part = -1").select("doc_id", "text_hash", "set_id", "size", F.col("data").alias("sketch"))
     sets = rows.where("size > 0").groupBy("set_id").agg(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("row"),
         F.first("size").alias("size"),
-        F.first("histogram").alias("histogram"),
+        F.first("sketch").alias("sketch"),
     )
-    sets = sets.select("set_id", "row.doc_id", "row.text_hash", "size", "histogram")
+    sets = sets.select("set_id", "row.doc_id", "row.text_hash", "size", "sketch")
     lists = candidate_lists(docs, frequent_counters(measured), words, percent)
     lists = settle(lists.join(sets.drop("doc_id", "text_hash"), "set_id"), "candidate-lists")
 
@@ -396,19 +434,22 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR
     pairs = proposed.where("a is not null").select("a", "b", "apart").distinct()
     rank = F.row_number().over(Window.partitionBy("a").orderBy("apart", "b"))
     tried = settle(pairs.withColumn("rank", rank).where(F.col("rank") <= PARTNERS).select("a", "b"), "promising-pairs")
-    links = settle(confirmed(tried, docs, sets.select("set_id", "doc_id", "text_hash"), words, percent), "links")
-    roots = connected_components(links).withColumnRenamed("node", "set_id")
-
-    def with_roots(sets: DataFrame) -> DataFrame:
-        return sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-
+    names = sets.select("set_id", "doc_id", "text_hash")
+    links = settle(confirmed(tried, docs, names, words, percent), "links")
     # short lists compared in full without a possible pair are done
-    open_lists = with_roots(short.join(proposed.select("list_id").distinct(), "list_id", "left_semi"))
-    grouped = open_lists.unionByName(open_blocks(with_roots(long)))
-    left = propose_pairs(grouped, percent, across=True).select("a", "b").distinct()
-    left = settle(left.join(tried, ["a", "b"], "left_anti"), "open-pairs")
-    more = confirmed(left, docs, sets.select("set_id", "doc_id", "text_hash"), words, percent)
-    roots = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
+    short = short.join(proposed.select("list_id").distinct(), "list_id", "left_semi")
+
+    for nearest in (True, False):
+        roots = settle(connected_components(links).withColumnRenamed("node", "set_id"), "roots")
+        grouped, grouped_long = (
+            part.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")) for part in (short, long)
+        )
+        grouped = grouped.unionByName(open_blocks(grouped_long))
+        left = propose_pairs(grouped, percent, across=True, nearest=nearest).select("a", "b").distinct()
+        left = settle(left.join(tried, ["a", "b"], "left_anti"), "open-pairs")
+        links = settle(links.union(confirmed(left, docs, names, words, percent)), "links")
+        tried = tried.union(left)
+    roots = connected_components(links).withColumnRenamed("node", "set_id")
 
     named = sets.select("set_id", "doc_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
