@@ -43,7 +43,7 @@ WORDS, SIMILAR = 3, 90
 COUNTERS, PARTS = 1 << 20, 256
 # A counter is frequent when it exceeds the mean by this many standard deviations and elements
 DEVIATIONS, FREQUENT_LEAST = 6, 20
-# Bits of the smallest and largest sketch; in between a set has one to two per element
+# Bits of the smallest and largest sketch; in between a set has a half to one per element
 LEAST_BITS, MOST_BITS = 64, 1 << 15
 # Pairs compared at once
 PAIRS = 100_000
@@ -55,6 +55,8 @@ GROUP_ELEMENTS = 32
 ORDERS, REACH, PARTNERS = 3, 12, 2
 # Sets of a list, and texts compared in one place, that form a block
 LIST_SETS, PARTNER_TEXTS = 4096, 1000
+# Up to this many sets whose texts are wanted (32 bytes each) go to every task, so that no other text is moved
+SENT_SETS = 1_000_000
 
 _A, _B, _C = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 
@@ -88,7 +90,7 @@ def sketch(elements: np.ndarray) -> bytes:
     """Least elements under ORDERS - 1 hash functions (4 bytes each), which similar sets mostly share, then the
     parities of the buckets."""
     least = [_mix(elements * _A + np.uint64(order)).min() >> np.uint64(32) for order in range(1, ORDERS)] if len(elements) else [0] * (ORDERS - 1)
-    bits = min(max(1 << len(elements).bit_length(), LEAST_BITS), MOST_BITS)
+    bits = min(max((1 << len(elements).bit_length()) >> 1, LEAST_BITS), MOST_BITS)
     odd = np.bincount((elements >> np.uint64(49)).astype(np.int64) & (bits - 1), minlength=bits) & 1
     return np.array(least, np.uint32).tobytes() + np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -400,6 +402,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, pe
     wanted = met.select("place", F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
     wanted = settle(wanted.select("place", "set_id", F.col("doc_id").alias("id"), "text_hash"), "compared-sets")
     # an id may be missing or stand for several texts
+    if wanted.count() <= SENT_SETS:
+        wanted = F.broadcast(wanted)
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash"))
     # rows that repeat both id and text leave one; dealt by place first, texts need not move again
     texts = docs.select("doc_id", "text").join(wanted, same).select("place", "set_id", "text")
@@ -425,11 +429,12 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR
     )
     sets = sets.select("set_id", "row.doc_id", "row.text_hash", "size", "sketch")
     lists = candidate_lists(docs, frequent_counters(measured), words, percent)
-    lists = settle(lists.join(sets.drop("doc_id", "text_hash"), "set_id"), "candidate-lists")
-
+    # an empty set has no signature, so every set of a list is in `sets`; sketches join only those to be compared
+    lists = settle(lists, "candidate-lists")
+    sketches = sets.select("set_id", "size", "sketch")
     short, long = lists.where("list_id % 2 = 0"), lists.where("list_id % 2 <> 0")
 
-    tried_lists = short.union(promising_blocks(long).select(short.columns)).withColumn("root", F.col("set_id"))
+    tried_lists = short.unionByName(promising_blocks(long)).withColumn("root", F.col("set_id")).join(sketches, "set_id")
     proposed = settle(propose_pairs(tried_lists, percent, across=False), "proposed-pairs")
     pairs = proposed.where("a is not null").select("a", "b", "apart").distinct()
     rank = F.row_number().over(Window.partitionBy("a").orderBy("apart", "b"))
@@ -437,14 +442,16 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR
     names = sets.select("set_id", "doc_id", "text_hash")
     links = settle(confirmed(tried, docs, names, words, percent), "links")
     # short lists compared in full without a possible pair are done
-    short = short.join(proposed.select("list_id").distinct(), "list_id", "left_semi")
+    short = settle(short.join(proposed.select("list_id").distinct(), "list_id", "left_semi"), "open-lists")
 
     for nearest in (True, False):
         roots = settle(connected_components(links).withColumnRenamed("node", "set_id"), "roots")
         grouped, grouped_long = (
             part.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")) for part in (short, long)
         )
-        grouped = grouped.unionByName(open_blocks(grouped_long))
+        several = grouped.groupBy("list_id").agg(F.min("root").alias("first"), F.max("root").alias("last")).where("first <> last")
+        grouped = grouped.join(several.select("list_id"), "list_id", "left_semi").unionByName(open_blocks(grouped_long))
+        grouped = settle(grouped, "open-sets").join(sketches, "set_id")
         left = propose_pairs(grouped, percent, across=True, nearest=nearest).select("a", "b").distinct()
         left = settle(left.join(tried, ["a", "b"], "left_anti"), "open-pairs")
         links = settle(links.union(confirmed(left, docs, names, words, percent)), "links")
