@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by cosine, over balanced posting lists.
 
 Vectors are divided among lists, one per centroid. A vector near the boundary of several lists
-is stored in each of them. A query visits the lists with the nearest centroids. How many depends
-on the table: for a bounded number of queries the true neighbours are found by comparing all
-vectors, and as many lists are visited as these queries need to reach a share `RECALL` of them.
+is stored in each of them. A graph that links each centroid with its nearest ones, held in memory,
+finds the lists near a vector. A query visits those whose centroid is at most a certain ratio farther
+than its nearest one, so a query deep inside a list visits few and one between lists visits many. The
+ratio depends on the table: for a bounded number of queries the true neighbours are found by comparing
+all vectors, and the ratio is the least with which these queries reach a share `RECALL` of them.
 
 Centroids come from halving a sample of at most `SAMPLE_ROWS` vectors until the parts are
 equally small, so lists hold about equally many vectors. Every vector is listed. Lists are
@@ -36,8 +38,12 @@ STORE_RATIO = 1.06
 STORE_LISTS = 4
 # Share of the true neighbours to reach, and the queries it is measured on
 RECALL, PROBES = 0.95, 256
-# Lists that a query visits in any case
-LEAST_VISITS = 64
+# Added to distances before their ratio is taken, so that a vector on its centroid has one
+OFFSET = 1e-3
+# Links of a centroid in the graph: to the nearest ones, and to any others, which keep the graph in one piece
+NEAR_LINKS, FAR_LINKS = 16, 4
+# Centroids that a search starts from and keeps at first; it follows one in FOLLOWED of those it keeps at a time
+STARTS, WIDTH, FOLLOWED = 32, 32, 8
 # Rows of a list, and of the queries that visit it, compared by one task at a time
 BLOCK_ROWS, BLOCK_QUERIES = 8_192, 1_024
 
@@ -62,11 +68,63 @@ def halve(sample: np.ndarray, lists: int, seed: int = 3) -> np.ndarray:
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
-def nearest_lists(vectors: np.ndarray, centres: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `most` centroids nearest to each of the unit `vectors`, nearest first, and their distances."""
-    near = vectors @ centres.T
-    order = np.argsort(-near, axis=1, kind="stable")[:, :most]
-    return order, np.sqrt(np.maximum(2 - 2 * np.take_along_axis(near, order, axis=1), 0))
+class CentroidGraph:
+    """Centroids with links to their nearest ones, to find those near a vector without comparing all."""
+
+    def __init__(self, centres: np.ndarray) -> None:
+        count = len(centres)
+        rng = np.random.default_rng(7)
+        near = centres @ centres.T
+        np.fill_diagonal(near, -np.inf)
+        nearest = np.argsort(-near, axis=1, kind="stable")[:, : min(NEAR_LINKS, count)]
+        self.centres = centres.astype(np.float32)
+        self.links = np.concatenate([nearest, rng.integers(count, size=(count, FAR_LINKS))], axis=1)
+        self.starts = rng.permutation(count)[:STARTS]
+
+    def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """About the `width` centroids nearest to each of the unit `vectors`, nearest first, and their
+        distances; where fewer are reached, the rest is infinitely far."""
+        count, rows = len(self.centres), np.arange(len(vectors))[:, None]
+        width, vectors = min(width, count), vectors.astype(np.float32)
+        seen = np.zeros((len(vectors), count), bool)
+        found = np.zeros((len(vectors), width), np.int64)
+        far, done = np.full(found.shape, np.inf), np.ones(found.shape, bool)
+        row, node = np.repeat(rows[:, 0], len(self.starts)), np.tile(np.sort(self.starts), len(vectors))
+        while len(row):
+            seen[row, node] = True
+            place = np.arange(len(row)) - np.searchsorted(row, row)
+            fresh = np.zeros((len(vectors), place.max() + 1), np.int64)
+            fresh_far = np.full(fresh.shape, np.inf)
+            fresh[row, place] = node
+            alike = np.einsum("ij,ij->i", vectors[row], self.centres[node])
+            fresh_far[row, place] = np.sqrt(np.maximum(2 - 2 * alike, 0))
+            far = np.concatenate([far, fresh_far], axis=1)
+            order = np.argsort(far, axis=1, kind="stable")[:, :width]
+            far = far[rows, order]
+            found = np.concatenate([found, fresh], axis=1)[rows, order]
+            done = np.concatenate([done, np.isinf(fresh_far)], axis=1)[rows, order]
+            # follow the links of the nearest centroids not followed yet
+            step = np.argsort(done, axis=1, kind="stable")[:, : max(width // FOLLOWED, 1)]
+            row, column = np.nonzero(~done[rows, step])
+            done[row, step[row, column]] = True
+            linked = self.links[found[row, step[row, column]]]
+            row, node = np.divmod(np.unique(row[:, None] * count + linked), count)
+            new = ~seen[row, node]
+            row, node = row[new], node[new]
+        return found, far
+
+    def lists_within(self, vectors: np.ndarray, ratio: float, least: int = 1, most: int | None = None) -> list[np.ndarray]:
+        """For each of the unit `vectors` the lists whose centroid is at most `ratio` times as far as the
+        nearest one; `least` lists in any case, and no more than `most`."""
+        width = max(WIDTH, least)
+        while True:
+            found, far = self.search(vectors, width)
+            near = far + OFFSET <= (far[:, :1] + OFFSET) * ratio
+            if most is not None or width >= len(self.centres) or not near[:, -1].any():
+                break
+            width *= 2
+        near[:, :least] = np.isfinite(far[:, :least])
+        return [own[keep][:most] for own, keep in zip(found, near, strict=True)]
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -88,17 +146,15 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _listed(vectors: DataFrame, centres: np.ndarray, most: int, ratio: float = np.inf) -> DataFrame:
-    """Each vector with its `most` nearest lists, of which the centroid is within `ratio` of the nearest."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+def _listed(vectors: DataFrame, graph: CentroidGraph, ratio: float, least: int = 1, most: int | None = None) -> DataFrame:
+    """Each vector with the lists near it, as `CentroidGraph.lists_within` finds them."""
+    shared = vectors.sparkSession.sparkContext.broadcast(graph)  # at most MAX_LISTS centroids
 
     def assign(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 1024):
                 part = batch.iloc[at : at + 1024]
-                lists, distances = nearest_lists(_unit(_matrix(part["embedding"])), shared.value, most)
-                limits = distances[:, 0] * ratio + 1e-9 if np.isfinite(ratio) else np.full(len(part), np.inf)
-                yield part.assign(lists=[own[far <= limit] for own, far, limit in zip(lists, distances, limits, strict=True)])
+                yield part.assign(lists=shared.value.lists_within(_unit(_matrix(part["embedding"])), ratio, least, most))
 
     return vectors.mapInPandas(assign, "vec_id bigint, embedding array<double>, lists array<int>")
 
@@ -131,13 +187,13 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def visits_needed(vectors: DataFrame, queries: DataFrame, stored: DataFrame, centres: np.ndarray, k: int) -> int:
-    """How many lists a query must visit to reach a share `RECALL` of its `k` true neighbours,
-    measured on up to `PROBES` of the `queries` against all `vectors`."""
+def ratio_needed(vectors: DataFrame, queries: DataFrame, stored: DataFrame, centres: np.ndarray, k: int) -> float:
+    """How much farther than the nearest centroid those of the visited lists may be, for queries to reach a share
+    `RECALL` of their `k` true neighbours; measured on up to `PROBES` of the `queries` against all `vectors`."""
     # another order than that of the sample, whose vectors lie nearer to the centroids
     probes = queries.orderBy(F.xxhash64("vec_id", F.lit(1))).limit(PROBES).toPandas().drop_duplicates("vec_id")
     if probes.empty:
-        return 1
+        return 1.0
     shared = vectors.sparkSession.sparkContext.broadcast(probes)
 
     def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,12 +204,12 @@ def visits_needed(vectors: DataFrame, queries: DataFrame, stored: DataFrame, cen
     listed = settle(true, "true-neighbours").join(stored.select("vec_id", "list"), "vec_id").select("query_id", "vec_id", "list")
     listed = listed.distinct().toPandas()  # at most PROBES * k * STORE_LISTS rows, but for repeated ids
     if listed.empty:
-        return 1
-    order, _ = nearest_lists(_unit(_matrix(probes["embedding"])), centres, len(centres))
+        return 1.0
+    far = np.sqrt(np.maximum(2 - 2 * _unit(_matrix(probes["embedding"])) @ centres.T, 0)) + OFFSET
     row = pd.Index(probes["vec_id"]).get_indexer(listed["query_id"])
-    listed["visits"] = np.argsort(order, axis=1)[row, listed["list"]] + 1
-    needed = np.sort(listed.groupby(["query_id", "vec_id"])["visits"].min().to_numpy())
-    return int(needed[int(np.ceil(RECALL * len(needed))) - 1])
+    listed["ratio"] = far[row, listed["list"]] / far.min(axis=1)[row]
+    needed = np.sort(listed.groupby(["query_id", "vec_id"])["ratio"].min().to_numpy())
+    return float(needed[int(np.ceil(RECALL * len(needed))) - 1]) + 1e-9
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -167,11 +223,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
     def by_list(listed: DataFrame) -> DataFrame:
         return listed.select("vec_id", "embedding", F.explode("lists").alias("list"))
 
-    stored = by_list(settle(_listed(vectors, centres, STORE_LISTS, STORE_RATIO), "posting-lists"))
+    graph = CentroidGraph(centres)
+    stored = by_list(settle(_listed(vectors, graph, STORE_RATIO, most=STORE_LISTS), "posting-lists"))
     queries = vectors.where(is_query)
-    # a few lists are visited whole anyway
-    visits = LEAST_VISITS if len(centres) <= LEAST_VISITS else visits_needed(vectors, queries, stored, centres, k)
-    asked = by_list(settle(_listed(queries, centres, max(visits, LEAST_VISITS)), "list-visits"))
+    ratio = ratio_needed(vectors, queries, stored, centres, k)
+    # k + 1 lists in any case, as a list may hold little more than the query itself
+    asked = by_list(settle(_listed(queries, graph, ratio, least=k + 1), "list-visits"))
     # one row per list: how many blocks its rows and its queries are dealt into
     blocks = (
         stored.groupBy("list")
