@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import ipaddress
 import itertools
+import re
 import statistics
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from logsift.operators import chains, coordination, drift, incidents, networks
 from logsift.plans import investigate
@@ -110,6 +112,24 @@ def test_attack_chains(requests, least):
     assert found or least == 50
 
 
+def test_many_guesses_of_one_address_are_added_up_once(spark):
+    """A frame that slides is added up anew for each row, so its cost grows with the square of a burst."""
+    seconds = spark.range(6000).select(
+        F.lit("10.0.0.1").alias("remote_host"),
+        F.timestamp_seconds(1_767_225_600 + F.col("id")).alias("timestamp"),
+        F.when(F.col("id") % 100 == 99, 200).otherwise(401).alias("status_code"),
+        F.lit("/login").alias("path"),
+    )
+    broken = chains.break_ins(seconds, 3564)
+    frames = re.findall(r"specifiedwindowframe\(\w+, ([^,]+),", broken._jdf.queryExecution().analyzed().toString())
+    assert frames and set(frames) == {"unboundedpreceding$()"}
+    (row,) = broken.collect()
+    # 99 of 100 seconds fail, so an hour holds at most 3564 failures, first the one before second 3599
+    start = datetime(2026, 1, 1).replace(tzinfo=timezone.utc).timestamp()
+    assert (row["first"].at / 1e6 - start, row["first"].failures_before, row["first"].since / 1e6 - start) == (3599, 3564, 0)
+    assert row.break_in_count == 25
+
+
 def test_a_chain_ends_exactly_at_the_allowed_time(spark):
     second = timedelta(seconds=1)
     scan = [request("a", i * DAY, 404, p) for i, p in enumerate(["/x", "/y", "/x"])]
