@@ -32,7 +32,8 @@ def heavy_networks(df: DataFrame, percent: int = 5) -> DataFrame:
     A network's own rows are those of its IPv4 addresses that are neither heavy themselves nor in a
     heavy smaller network. Counting goes over addresses, then networks, so a flood costs its
     addresses, not its requests. At most 100 / `percent` sources a day can be heavy; distinct
-    addresses and paths are counted for their rows alone.
+    addresses and paths are counted for their rows alone. What is known of a day is one small row,
+    sent to all tasks: joined by a shuffle, all requests of a day would meet in one task.
     """
     days = df.withColumn("date", utc_date(F.col("timestamp")))
     totals = days.groupBy("date").agg(F.count("*").alias("day_rows"))
@@ -40,7 +41,7 @@ def heavy_networks(df: DataFrame, percent: int = 5) -> DataFrame:
     heavy = F.col("own") * 100 > F.col("day_rows") * percent
 
     def judged(sources: DataFrame) -> DataFrame:
-        return sources.join(totals, "date").withColumn("heavy", heavy)
+        return sources.join(F.broadcast(totals), "date").withColumn("heavy", heavy)
 
     level = judged(
         members.groupBy("date", F.col("remote_host").alias("source")).agg(F.count("*").alias("own"), F.count("*").alias("total_count"))
@@ -57,7 +58,7 @@ def heavy_networks(df: DataFrame, percent: int = 5) -> DataFrame:
     by_day = heavies.groupBy("date").agg(F.collect_set("source").alias("sources"))
     candidates = F.array("remote_host", *[network_of(F.col("remote_host"), bits) for bits in PREFIX_BITS])
     narrowest = F.get(F.filter(candidates, lambda c: F.array_contains("sources", c)), F.lit(0))
-    own = members.join(by_day, "date").withColumn("network", narrowest).where(F.col("network").contains("/"))
+    own = members.join(F.broadcast(by_day), "date").withColumn("network", narrowest).where(F.col("network").contains("/"))
     counted = own.groupBy("date", "network").agg(
         F.count("*").alias("request_count"),
         F.count_if(F.col("status_code") >= 400).alias("error_count"),

@@ -85,6 +85,15 @@ def test_a_flood_counts_for_its_narrowest_network(spark):
     assert networks.heavy_networks(df.limit(0)).count() == 0
 
 
+def test_rows_are_not_gathered_by_day(spark):
+    """A day's rows would all meet in one task if they were joined to the day's networks by a shuffle."""
+    rows = spark.createDataFrame([request(f"10.0.0.{i}", DAY * (i % 2), 200) for i in range(100)], ROW)
+    found = networks.heavy_networks(rows, 10)
+    assert found.count() == 2
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and not re.search(r"(SortMergeJoin|ShuffledHashJoin) \[date#\d+\],", plan)
+
+
 def walk_chains(rows, least):
     clients = defaultdict(list)
     for r in rows:
