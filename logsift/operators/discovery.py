@@ -30,30 +30,48 @@ _AROUND = {"word": ("", ""), "quote": ('"', '"'), "bracket": (r"\[", r"\]")}
 
 
 def _fields(line: Column) -> Column:
-    """Fields of a line as (name, form, value)."""
+    """Fields of a line as (name, form, value).
 
-    def field(text: Column) -> Column:
-        name = F.regexp_extract(text, f"^({_NAME})", 1)
-        value = F.substring(text, F.length(name) + 1, F.length(text))
+    Each step works on the results of the one before: Spark evaluates an expression anew wherever
+    a lambda uses it, and one lambda would search each field for its name over a dozen times.
+    """
+    texts = F.slice(F.regexp_extract_all(line, F.lit(_FIELD), F.lit(0)), 1, _MOST_FIELDS)
+
+    def named(text: Column) -> Column:
+        name = F.when(text.contains("="), F.regexp_extract(text, f"^({_NAME})", 1)).otherwise("")
+        return F.struct(name.alias("name"), text.alias("text"))
+
+    def valued(f: Column) -> Column:
+        value = F.substring(f["text"], F.length(f["name"]) + 1, F.length(f["text"]))
+        return F.struct(f["name"].alias("name"), value.alias("value"))
+
+    def formed(f: Column) -> Column:
+        value = f["value"]
         quoted = value.startswith('"') & value.endswith('"') & (F.length(value) > 1)
         bracketed = value.startswith("[") & value.endswith("]")
         form = F.when(quoted, "quote").when(bracketed, "bracket").otherwise("word")
-        inner = F.when(form == "word", value).otherwise(F.substring(value, F.lit(2), F.length(value) - 2))
-        return F.struct(name.alias("name"), form.alias("form"), inner.alias("value"))
+        return F.struct(f["name"].alias("name"), form.alias("form"), value.alias("value"))
+
+    def bare(f: Column) -> Column:
+        inner = F.when(f["form"] == "word", f["value"]).otherwise(F.substring(f["value"], F.lit(2), F.length(f["value"]) - 2))
+        return F.struct(f["name"].alias("name"), f["form"].alias("form"), inner.alias("value"))
 
-    return F.transform(F.slice(F.regexp_extract_all(line, F.lit(_FIELD), F.lit(0)), 1, _MOST_FIELDS), field)
+    for step in (named, valued, formed, bare):
+        texts = F.transform(texts, step)
+    return texts
 
 
 def propose_formats(lines: DataFrame) -> DataFrame:
     """(source_file, proposed_format) for the files in `lines` (source_file, value) whose layout has a
     time, a request, a status and a client address. The format is a regular expression with named groups."""
-    fields = lines.select("source_file", _fields(F.col("value")).alias("fields"))
+    # for fields that may be null, or a plain explode, Spark would split every line once more to filter them
+    fields = lines.select("source_file", _fields(F.coalesce("value", F.lit(""))).alias("fields"))
     layout = F.transform("fields", lambda f: F.struct(f["name"], f["form"]))
     fields = fields.withColumn("layout", layout)
     counts = fields.groupBy("source_file", "layout").agg(F.count("*").alias("n"))
     usual = counts.groupBy("source_file").agg(F.max(F.struct("n", "layout")).alias("most"))
     usual = usual.select("source_file", F.col("most.layout").alias("layout"))
-    cells = fields.join(usual, ["source_file", "layout"]).select("source_file", F.posexplode("fields").alias("place", "field"))
+    cells = fields.join(usual, ["source_file", "layout"]).select("source_file", F.posexplode_outer("fields").alias("place", "field"))
     fits = [
         F.avg(((F.col("field.form") == form) & F.col("field.value").rlike(pattern)).cast("int")).alias(role)
         for role, (form, pattern, _) in ROLES.items()

@@ -57,3 +57,13 @@ def test_formats_of_lines_made_up_for_the_test(spark):
         "status_code": "404",
     }
     assert propose_formats(spark.createDataFrame([], "source_file string, value string")).count() == 0
+
+
+def test_lines_are_split_only_where_their_fields_are_used(spark, tmp_path):
+    """Splitting is the dear step; filters on its result would repeat it below the removal of repeated lines."""
+    spark.createDataFrame([("a", 1, "x"), ("b", 1, "")], "source_file string, line_no bigint, value string").write.parquet(str(tmp_path / "l"))
+    found = propose_formats(loading.distinct_lines(spark.read.parquet(str(tmp_path / "l"))))
+    assert found.count() == 0
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "regexp_extract_all" in line]
