@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text read at once; a longer text is read alone
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 
 
 class Words(NamedTuple):

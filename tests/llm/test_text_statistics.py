@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
 from logsift.llm import code_length, phrases, queries, source_divergence
+from logsift.llm.words import chunks, number_words
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n bigint, word string, batch string"
 
@@ -169,3 +171,12 @@ def test_source_differences_match_word_by_word_sums(spark, folder, made_up, min_
 def test_no_documents_have_no_differences(spark):
     assert source_divergence.source_differences(spark.createDataFrame([], COLUMNS)).count() == 0
     assert source_divergence.share(10**12, 10**13, 10**7) == 1 + 10**9 * (10**12 + 2) // (10**13 + 2 * 10**7)
+
+
+def test_words_of_many_texts_are_numbered_in_small_parts():
+    texts = [b"some words of a made up text " * 4000] * 80
+    tracemalloc.start()
+    assert sum(len(number_words(texts[part]).ids) for part in chunks(texts)) == 80 * 7 * 4000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
