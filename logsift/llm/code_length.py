@@ -49,6 +49,8 @@ BATCH_BYTES = 16 << 20
 GROUP_WINDOWS = 1 << 19
 # Windows looked up at once
 _STEP = 1 << 20
+# Windows of a batch counted and sent at once, about; their ranges follow from every 64th window
+_RANGE, _SAMPLED = 1 << 18, 64
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -146,11 +148,20 @@ def windows_of(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield code[predicted], owner[predicted]
 
 
-def count_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct windows of `texts` with their occurrences."""
-    parts = [np.unique(code, return_counts=True) for code, _ in windows_of(texts)]
-    windows, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-    return windows, np.bincount(at, np.concatenate([p[1] for p in parts]), len(windows)).astype(np.int64)
+def count_windows(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct windows of `texts` with their occurrences, in a few ascending ranges."""
+    parts = []
+    for code, _ in windows_of(texts):
+        windows, counts = np.unique(code, return_counts=True)
+        parts.append((windows, counts.astype(np.int32)))
+    every = np.sort(np.concatenate([windows[::_SAMPLED] for windows, _ in parts]))
+    bounds = np.unique(every[_RANGE // _SAMPLED :: _RANGE // _SAMPLED])
+    cuts = [[0, *np.searchsorted(windows, bounds).tolist(), len(windows)] for windows, _ in parts]
+    for k in range(len(bounds) + 1):
+        own = [(windows[cut[k] : cut[k + 1]], counts[cut[k] : cut[k + 1]]) for (windows, counts), cut in zip(parts, cuts, strict=True)]
+        windows, at = np.unique(np.concatenate([w for w, _ in own]), return_inverse=True)
+        if len(windows):
+            yield windows, np.bincount(at, np.concatenate([c for _, c in own]), len(windows)).astype(np.int64)
 
 
 def _pack(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,8 +217,8 @@ def _list_items(records: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.fromiter(words.values(), np.int64, len(words))
             yield items(batch, learned, pa.nulls(len(words), pa.int64()), pa.array(list(words), pa.binary()), counts)
             del words
-            windows, counts = count_windows(texts)
-            yield items(batch, learned, pa.array(windows), pa.nulls(len(windows), pa.binary()), counts)
+            for windows, counts in count_windows(texts):
+                yield items(batch, learned, pa.array(windows), pa.nulls(len(windows), pa.binary()), counts)
 
 
 def score_texts(docs: DataFrame, learned: Column, keep: Iterable[str | Column] = ("doc_id",)) -> DataFrame:
@@ -274,8 +285,7 @@ def _adder(tokens: int, distinct: int):
     def add(batch: pa.Table, answers: pa.Table) -> pa.Table:
         keys = batch["keys"].combine_chunks().flatten()
         texts = _texts(batch["texts"][0].as_py())
-        is_word = answers["word"].is_valid()
-        words = answers.filter(is_word)
+        words = answers.select(["word", "value"]).filter(answers["word"].is_valid())
         chances = np.log10((words["value"].to_numpy() + 0.5) / whole)
         base = dict(zip(words["word"].to_pylist(), chances.tolist(), strict=True))
         unseen = np.log10(0.5 / whole)
@@ -286,8 +296,9 @@ def _adder(tokens: int, distinct: int):
             n_known.append(int((own > unseen).sum()))
             base_score.append(float(own.sum()))
         del base, words
-        priced = answers.filter(answers["window"].is_valid())
+        priced = answers.select(["window", "value"]).filter(answers["window"].is_valid())
         prices = Prices(priced["window"].to_numpy(), priced["value"].to_numpy())
+        del priced
         score = np.zeros(len(texts))
         for codes, owner in windows_of(texts):
             score += np.bincount(owner, prices.of(codes), len(texts))

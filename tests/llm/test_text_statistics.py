@@ -8,6 +8,7 @@ import re
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -180,3 +181,15 @@ def test_words_of_many_texts_are_numbered_in_small_parts():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 60 << 20
+
+
+def test_windows_of_a_batch_are_counted_range_by_range(monkeypatch):
+    monkeypatch.setattr(code_length, "_RANGE", 6400)
+    draw = random.Random(3)
+    texts = [bytes(draw.choices(b"abcdefghijklmnop ", k=20000)) for _ in range(4)]
+    ranges = [dict(zip(windows.tolist(), counts.tolist(), strict=True)) for windows, counts in code_length.count_windows(texts)]
+    assert len(ranges) > 5 and max(map(len, ranges)) < 2 * 6400
+    assert all(max(low) < min(high) for low, high in pairwise(ranges))
+    padded = [b"\n" * code_length.ORDER + text + b"\n" for text in texts]
+    every = Counter(int.from_bytes(text[at : at + 6]) for text in padded for at in range(len(text) - 5))
+    assert dict(i for own in ranges for i in own.items()) == every
