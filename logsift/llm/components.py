@@ -1,16 +1,56 @@
 """Connected components of a table of links, by alternating star contractions.
 
+Each task first joins the links it holds, block by block, so that few passes over all links are left.
 Each pass links nodes to the smallest neighbour they know, so the number of passes grows with
 the logarithm of the longest path. Passes are written to shared storage, which cuts the lineage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logsift.llm.work import settle
 
+# Links joined at once in a task
+BLOCK_LINKS = 1 << 19
+
+
+def stars(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The links (u, v) as links from each node to the smallest one that they connect it with."""
+    nodes, at = np.unique(np.concatenate([u, v]), return_inverse=True)
+    i, j = at[: len(u)], at[len(u) :]
+    root = np.arange(len(nodes))
+    while (apart := root[i] != root[j]).any():
+        i, j = i[apart], j[apart]
+        low, high = np.minimum(root[i], root[j]), np.maximum(root[i], root[j])
+        np.minimum.at(root, high, low)
+        while (root != (above := root[root])).any():
+            root = above
+    moved = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[moved], nodes[root[moved]]
+
+
+def _join_blocks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    waiting, held = [], 0
+
+    def joined() -> pd.DataFrame:
+        links = pd.concat(waiting)
+        return pd.DataFrame(dict(zip("uv", stars(links["u"].to_numpy(), links["v"].to_numpy()), strict=True)))
+
+    for batch in batches:
+        waiting.append(batch)
+        held += len(batch)
+        if held >= BLOCK_LINKS:
+            yield joined()
+            waiting, held = [], 0
+    if held:
+        yield joined()
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select("v", "u"))
@@ -27,7 +67,8 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node in `links` (u, v) that is not the smallest of its component."""
-    links = settle(links.where("u <> v").select("u", "v").distinct(), "links")
+    own = links.where("u <> v").select("u", "v").distinct()
+    links = settle(own.mapInPandas(_join_blocks, "u bigint, v bigint"), "links")
     before = None
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()

@@ -427,7 +427,7 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, percent: int = SIMILAR
         F.first("size").alias("size"),
         F.first("sketch").alias("sketch"),
     )
-    sets = sets.select("set_id", "row.doc_id", "row.text_hash", "size", "sketch")
+    sets = settle(sets.select("set_id", "row.doc_id", "row.text_hash", "size", "sketch"), "distinct-sets")
     lists = candidate_lists(docs, frequent_counters(measured), words, percent)
     # an empty set has no signature, so every set of a list is in `sets`; sketches join only those to be compared
     lists = settle(lists, "candidate-lists")

@@ -13,8 +13,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logsift.llm import archives, language, licences, main_text, near_copies, nearest, packing, personal_data, toxicity
+from logsift.llm import archives, components, language, licences, main_text, near_copies, nearest, packing, personal_data, toxicity
 from logsift.llm.benchmark_leaks import find_leaks
+from logsift.llm.work import settle
 
 DOCS = "doc_id bigint, text string, lang string"
 
@@ -142,6 +143,15 @@ def test_near_copy_groups_match_all_pairs(spark, words, percent):
     assert [r["n_shingles"] for r in rows] == [len(s) for s in sets]
 
 
+def test_long_chains_of_links_need_few_passes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(components, "settle", lambda df, name: passes.append(name) or settle(df, name))
+    links = spark.range(300).select((F.col("id") * 8 % 301).alias("u"), ((F.col("id") + 1) * 8 % 301).alias("v"))
+    found = {r["node"]: r["root"] for r in components.connected_components(links).collect()}
+    assert found == dict.fromkeys(range(1, 301), 0)
+    assert len(passes) <= 3
+
+
 def test_near_copies_under_repeated_or_missing_ids(spark):
     first, second, third = ([f"{name}{i}" for i in range(80)] for name in "abc")
     texts = [(7, first), (7, second), (8, [*first, "end"]), (9, [*second, "end"]), (None, third), (None, [*third, "end"])]
