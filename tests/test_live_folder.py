@@ -88,6 +88,9 @@ def test_live_visits_grow_and_join(spark, tmp_path):
 def test_live_visits_match_a_batch_over_all_rows(spark, sf_dir, tmp_path):
     requests = read_requests(spark, sf_dir)
     requests.repartitionByRange(4, "ingested_at").write.parquet(str(tmp_path / "requests"))
+    # tasks finish in any order, but the files are to arrive in that of their rows
+    for second, path in enumerate(sorted((tmp_path / "requests").glob("part-*"))):
+        os.utime(path, (10**9 + second, 10**9 + second))
     slots = live.visit_slots(live.read_stream(spark, str(tmp_path / "requests"), REQUESTS, 1))
     live.start_updates(slots, str(tmp_path / "changes"), str(tmp_path / "checkpoint")).awaitTermination()
     changes = spark.read.parquet(str(tmp_path / "changes"))
